@@ -1,4 +1,4 @@
-"""Exact means, a total correlation, and search in a sorted array."""
+"""Exact means, a correlation that never fails, quantile cuts and constant arrays."""
 
 from __future__ import annotations
 
@@ -47,12 +47,3 @@ def literal_array(values: Iterable, element_type: str) -> str:
     """An array of numbers, dates or times that is a single constant in the plan, however long."""
     texts = json.dumps([str(value) for value in values])
     return f"cast(from_json('{texts}', 'array<string>') AS array<{element_type}>)"
-
-
-def count_at_most(value: str, sorted_array: str, length: int) -> str:
-    """How many of the array's `length` ascending elements are at most `value`, by binary search."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(length, 1).bit_length())))
-    return (
-        f"aggregate(array({steps}), 0, (found, step) ->"
-        f" if(get({sorted_array}, found + step - 1) <= {value}, found + step, found))"
-    )

@@ -6,9 +6,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.functions.numbers import count_at_most, literal_array
+from reeltide.functions.numbers import literal_array
 from reeltide.models.features import on_log_scale, with_features
 from reeltide.operators.reuse import checkpointed
+from reeltide.reports.star import observed_dates
 
 # A spread below this is the rounding noise of a constant.
 _NOISE = 1e-12
@@ -21,29 +22,25 @@ def day_effects(facts: DataFrame, iterations: int = 10) -> DataFrame:
     returns one number per date.
     """
     scored = on_log_scale(facts)
-    days = checkpointed(
-        scored.groupBy("snapshot_date").agg(F.expr("count(*) AS fact_count"), F.expr("avg(score) AS day_mean"))
-    )
-    day_means = dict(sorted(days.select("snapshot_date", "day_mean").collect()))
-    day_no = f"{count_at_most('snapshot_date', literal_array(day_means, 'date'), len(day_means))} - 1"
+    days = observed_dates(scored, "avg(score) AS day_mean").withColumnRenamed("dates_after", "day")
+    day_means = [mean for _, mean in sorted(days.select("day", "day_mean").collect())]
     movies = checkpointed(
-        scored.groupBy("movie_id").agg(F.expr(f"collect_list({day_no}) AS day_nos"), F.expr("avg(score) AS mean"))
+        scored.join(days, "snapshot_date")
+        .groupBy("movie_id")
+        .agg(F.expr("collect_list(day) AS days"), F.expr("avg(score) AS mean"))
     )
 
     def mean_levels(effects: list[float]) -> DataFrame:
-        total = f"aggregate(day_nos, 0D, (total, day_no) -> total + {literal_array(effects, 'double')}[day_no])"
-        levels = movies.selectExpr("day_nos", f"mean - {total} / size(day_nos) AS level")
-        by_day = levels.selectExpr("explode(day_nos) AS day_no", "level").groupBy("day_no")
+        total = f"aggregate(days, 0D, (total, day) -> total + {literal_array(effects, 'double')}[day])"
+        levels = movies.selectExpr("days", f"mean - {total} / size(days) AS level")
+        by_day = levels.selectExpr("explode(days) AS day", "level").groupBy("day")
         return by_day.agg(F.expr("avg(level) AS mean_level"))
 
     levels = mean_levels([0.0] * len(day_means))
     for _ in range(iterations - 1):
-        level_of = dict(levels.collect())
-        levels = mean_levels([mean - level_of[day] for day, mean in enumerate(day_means.values())])
-    return (
-        days.selectExpr("*", f"{day_no} AS day_no")
-        .join(levels, "day_no")
-        .selectExpr("snapshot_date", "fact_count", "exp(day_mean - mean_level) AS day_factor")
+        levels = mean_levels([day_means[day] - level for day, level in sorted(levels.collect())])
+    return levels.join(days, "day").selectExpr(
+        "snapshot_date", "fact_count", "exp(day_mean - mean_level) AS day_factor"
     )
 
 

@@ -1,4 +1,4 @@
-"""Keyed merges of incoming rows into stored ones. Both sides have one row per key."""
+"""Keyed merges of incoming rows into stored ones."""
 
 from __future__ import annotations
 
@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Incoming rows replace the stored rows of their key, nulls included; other rows stay."""
-    return absent_from(stored, incoming, key).unionByName(incoming.select(stored.columns))
+    """Incoming rows replace the stored rows of their key, nulls included; other rows stay.
+
+    Rows that are all key have nothing to replace, so for them this is the union of two sets.
+    """
+    incoming = incoming.select(stored.columns)
+    if set(stored.columns) == set(key):
+        return stored.union(incoming).distinct()
+    return absent_from(stored, incoming, key).union(incoming)
 
 
 def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.functions.numbers import count_at_most, even_quantiles, literal_array
+from reeltide.functions.numbers import even_quantiles, literal_array
 from reeltide.session import shuffle_partitions
 
 SLICES_PER_TASK = 4
@@ -43,21 +43,22 @@ class SlicedOrder:
     @classmethod
     def fit(
         cls,
-        sample: DataFrame,
+        rows: DataFrame,
         value: str,
         tie_break: str,
         *,
         within: Sequence[str] = (),
         descending: bool = False,
         slices: int | None = None,
+        fraction: float = 0.1,
     ) -> SlicedOrder:
-        """Estimate the cuts from `sample`: the rows to order, or any cheaper ones spread like them."""
-        slices = slices or min(SLICES_PER_TASK * shuffle_partitions(sample.sparkSession), MAX_SLICES)
+        """Estimate the cuts from a `fraction` of the rows to order, or of cheaper ones spread like them."""
+        slices = slices or min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
         columns = (value, tie_break)
-        quantiles = sample.selectExpr(
+        quantiles = rows.sample(fraction, seed=1).selectExpr(
             *(f"cast({even_quantiles(column, slices)} AS array<string>)" for column in columns)
         ).first()
-        types = dict(sample.dtypes)
+        types = dict(rows.dtypes)
         value_cuts, tie_break_cuts = (
             literal_array(cuts or [], types[column]) for column, cuts in zip(columns, quantiles)
         )
@@ -94,14 +95,15 @@ class SlicedOrder:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice as `_band` and `_part`, which rise along the order."""
-        frequent = f"coalesce(get({self.value_cuts}, _cut - 2) = {self.value}, false)"
-        band = f"nvl2({self.value}, 2 * _cut - cast({frequent} AS int), {2 * self.cut_count + 1})"
-        part = count_at_most(self.tie_break, self.tie_break_cuts, self.cut_count)
-        cut = count_at_most(self.value, self.value_cuts, self.cut_count)
-        return rows.selectExpr("*", f"coalesce({cut}, 0) AS _cut").selectExpr(
-            "* EXCEPT (_cut)",
+        rows = _with_cuts_passed(rows, "_value_cuts", self.value, self.value_cuts, self.cut_count)
+        rows = _with_cuts_passed(rows, "_tie_break_cuts", self.tie_break, self.tie_break_cuts, self.cut_count)
+        # A value that is two or more of the cuts gets a band to itself, and so does null.
+        is_frequent = f"coalesce(get({self.value_cuts}, _value_cuts - 2) = {self.value}, false)"
+        band = f"nvl2({self.value}, 2 * _value_cuts - int({is_frequent}), {2 * self.cut_count + 1})"
+        return rows.selectExpr(
+            "* EXCEPT (_value_cuts, _tie_break_cuts)",
             f"{'-' if self.descending else ''}{band} AS _band",
-            f"if({self.value} IS NULL OR {frequent}, coalesce({part}, 0), 0) AS _part",
+            f"if({self.value} IS NULL OR {is_frequent}, _tie_break_cuts, 0) AS _part",
         )
 
     @property
@@ -144,3 +146,16 @@ class SlicedOrder:
             .join(summaries.selectExpr(*self._slice_key, *carried), self._slice_key, "left")
             .selectExpr(*rows.columns, f"{result} AS {name}")
         )
+
+
+def _with_cuts_passed(rows: DataFrame, name: str, column: str, cuts: str, cut_count: int) -> DataFrame:
+    """Add how many of the ascending cuts are at most the column's value.
+
+    This is a binary search with one projection per step, which Spark compiles; a lambda over the
+    array would be interpreted.
+    """
+    rows = rows.selectExpr("*", f"0 AS {name}")
+    for bit in reversed(range(cut_count.bit_length())):
+        further = f"{name} + {1 << bit}"
+        rows = rows.withColumn(name, F.expr(f"if(get({cuts}, {further} - 1) <= {column}, {further}, {name})"))
+    return rows

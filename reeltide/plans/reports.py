@@ -183,9 +183,9 @@ def entrant_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_genre_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many different movies of a genre were listed in the last 28 days."""
+    """How many different movies of a genre were listed in the last 28 days."""
     tables = TableFolder(spark, folder)
-    return estimates.genre_reach(tables.facts(), tables.links(), tables.genres())
+    return genres.genre_reach(tables.facts(), tables.links(), tables.genres())
 
 
 def approx_popularity_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,3 +1,3 @@
 SELECT *, true AS is_new FROM (FROM refreshed_links EXCEPT FROM movie_genre)
 UNION ALL
-SELECT *, false FROM movie_genre
+SELECT DISTINCT *, false FROM movie_genre

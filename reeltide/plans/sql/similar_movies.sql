@@ -1,4 +1,4 @@
-WITH sized AS (SELECT *, count(*) OVER (PARTITION BY movie_id) AS size FROM movie_genre),
+WITH sized AS (SELECT *, count(*) OVER (PARTITION BY movie_id) AS size FROM (SELECT DISTINCT * FROM movie_genre)),
 pairs AS (
     SELECT a.movie_id, b.movie_id AS similar_id, count(*) / (a.size + b.size - count(*)) AS similarity
     FROM sized a JOIN sized b ON a.genre_id = b.genre_id AND a.movie_id <> b.movie_id

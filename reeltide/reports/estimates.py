@@ -11,25 +11,6 @@ from reeltide.reports.star import last_facts, with_title
 
 # A quantile is off by at most one in this many positions.
 QUANTILE_ACCURACY = 5000
-# HyperLogLog with 2**13 registers has a standard error of about 1.2%.
-REACH_PRECISION = 13
-REACH_DAYS = 28
-
-
-def genre_reach(facts: DataFrame, links: DataFrame, genres: DataFrame) -> DataFrame:
-    """For every genre and day, about how many different movies were listed in the last four weeks.
-
-    Each fact enters one daily sketch; only the sketches are combined across the weeks.
-    """
-    daily = (
-        facts.join(links.join(genres, "genre_id"), "movie_id")
-        .groupBy("genre_name", "snapshot_date")
-        .agg(F.expr(f"hll_sketch_agg(movie_id, {REACH_PRECISION}) AS movies"))
-    )
-    period = f"PARTITION BY genre_name ORDER BY unix_date(snapshot_date) RANGE {REACH_DAYS - 1} PRECEDING"
-    return daily.selectExpr(
-        "genre_name", "snapshot_date", f"hll_sketch_estimate(hll_union_agg(movies) OVER ({period})) AS movies_28d"
-    )
 
 
 def popularity_quantiles(facts: DataFrame) -> DataFrame:

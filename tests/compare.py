@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable, Sequence
+from decimal import Decimal
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -13,6 +14,16 @@ from reeltide.schemas import API_RESPONSES, BRONZE, SILVER
 
 # Columns whose text may be spelt in any way that parses to the same JSON.
 JSON_COLUMNS = {"raw_payload", "payload", "bad_value"}
+# Columns computed in doubles, whose last digits depend on the order of the arithmetic.
+UNROUNDED_COLUMNS = {
+    "baseline",
+    "spike_ratio",
+    "avg_daily_popularity",
+    "daily_stddev",
+    "day_factor",
+    "avg_popularity",
+    "sustained_popularity",
+}
 
 
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
@@ -36,26 +47,23 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], columns: Sequence[str]) -> None:
-    """Rows must agree in any order, exactly but for the last digits of a double."""
-    actual, expected = _comparable(actual, columns), _comparable(expected, columns)
+    """Rows must agree in any order, in the type and the value of every column."""
+    actual, expected = _in_order(actual, columns), _in_order(expected, columns)
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
-        assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+        assert all(map(_same, columns, got, wanted)), f"{tuple(got)} != {wanted}"
 
 
-def _comparable(rows: Iterable[tuple], columns: Sequence[str]) -> list[list]:
-    is_json = [name in JSON_COLUMNS for name in columns]
+def _in_order(rows: Iterable[tuple], columns: Sequence[str]) -> list[tuple]:
+    exact = [index for index, name in enumerate(columns) if name not in JSON_COLUMNS | UNROUNDED_COLUMNS]
+    return sorted(rows, key=lambda row: repr([row[index] for index in exact]))
 
-    def order(row: tuple) -> str:
-        return repr([value for value, skip in zip(row, is_json) if not skip and not isinstance(value, float)])
 
-    return [
-        [json.loads(value) if parse else value for value, parse in zip(row, is_json)]
-        for row in sorted(rows, key=order)
-    ]
-
-
-def _same(got, wanted) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-11)
-    return type(got) is type(wanted) and got == wanted
+def _same(column: str, got, wanted) -> bool:
+    if type(got) is not type(wanted):
+        return False
+    if got is not None and column in JSON_COLUMNS:
+        return json.loads(got, parse_float=Decimal) == json.loads(wanted, parse_float=Decimal)
+    if got is not None and column in UNROUNDED_COLUMNS:
+        return math.isclose(got, wanted, rel_tol=1e-13, abs_tol=1e-11)
+    return got == wanted

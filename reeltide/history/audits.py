@@ -9,8 +9,8 @@ from reeltide.functions import json_values
 from reeltide.functions.dates import whole_seconds
 from reeltide.history.genre_lists import list_entries, newest_list
 from reeltide.history.offers import offer_genres, offer_links, offer_movies
-from reeltide.history.payloads import PAYLOAD_FIELDS, is_missing, parse_payloads
-from reeltide.history.readings import MOVIE_DAY, daily_snapshots, dated, newest
+from reeltide.history.payloads import PAYLOAD_FIELDS, is_missing
+from reeltide.history.readings import MOVIE_DAY, all_payloads, daily_snapshots, dated, newest
 from reeltide.operators.constraints import orphaned_keys
 from reeltide.operators.merging import union_all
 from reeltide.operators.ordering import SlicedOrder
@@ -22,7 +22,7 @@ from reeltide.sources.folder import Star
 def missing_required_values(movie_raw: DataFrame, genre_raw: DataFrame) -> DataFrame:
     """Movies without a title and genre entries without an id or name, and if a refresh would use them."""
     untitled = (
-        parse_payloads(dated(spread(movie_raw, "id")), ["title"])
+        all_payloads(movie_raw, ["title"])
         .where(is_missing("title"))
         .selectExpr("'movie_raw' AS source_table", "raw_id", "0 AS entry_no", "'title' AS field_name")
     )
@@ -44,7 +44,7 @@ def misfit_values(movie_raw: DataFrame) -> DataFrame:
     """Every payload value that does not fit its stored column, superseded rows included."""
     cells = ", ".join(f"'{field}', {field}_misfit" for field in PAYLOAD_FIELDS)
     return (
-        parse_payloads(dated(spread(movie_raw, "id")), PAYLOAD_FIELDS)
+        all_payloads(movie_raw, PAYLOAD_FIELDS)
         .selectExpr("raw_id", "movie_id", f"stack({len(PAYLOAD_FIELDS)}, {cells}) AS (field_name, bad_value)")
         .where("bad_value IS NOT NULL")
         .select("raw_id", "field_name", "movie_id", "bad_value")
@@ -131,7 +131,7 @@ def payload_key_profile(movie_raw: DataFrame) -> DataFrame:
     """Which top-level keys the payloads hold, with which JSON types, and from when until when."""
     members = json_values.parse_document("raw_payload", "map<string, variant>")
     return (
-        spread(movie_raw, "id")
+        spread(movie_raw, F.col("id"))
         .selectExpr("pulled_at", f"{members} AS members")
         .selectExpr("pulled_at", "explode(members) AS (key_name, value)")
         .groupBy("key_name", F.expr(f"{json_values.json_type('value')} AS json_type"))

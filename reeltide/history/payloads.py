@@ -40,6 +40,14 @@ def parse_entries(rows: DataFrame, fields: Collection[str]) -> DataFrame:
     return _typed(rows.selectExpr("*", f"struct({members}) AS payload"), fields)
 
 
+def per_genre(rows: DataFrame) -> DataFrame:
+    """One row for each of a parsed row's `genre_ids`, as `genre_id`.
+
+    A plain `explode` makes Spark test for an empty array first, converting the ids twice more.
+    """
+    return rows.selectExpr("*", "explode_outer(genre_ids) AS genre_id").where("genre_id IS NOT NULL")
+
+
 def is_missing(field: str) -> str:
     """Whether a parsed field was missing, as opposed to present or misfit."""
     return f"({field} IS NULL AND {field}_misfit IS NULL)"

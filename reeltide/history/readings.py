@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltide.history.payloads import parse_payloads
 from reeltide.operators.picking import first_per_key
+from reeltide.operators.reuse import spread
 from reeltide.schemas import ATTRIBUTES, MEASURES
 
 # All rows of a pull share its time; the one loaded last settles a tie.
@@ -36,6 +37,11 @@ def keep_newest(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> D
     return newest(stored.unionByName(incoming.select(stored.columns)), key)
 
 
+def all_payloads(movie_raw: DataFrame, fields: Collection[str]) -> DataFrame:
+    """The given fields of every raw row, superseded ones included."""
+    return parse_payloads(dated(spread(movie_raw, F.col("id"))), fields)
+
+
 def newest_payloads(movie_raw: DataFrame, fields: Collection[str]) -> DataFrame:
     """The given fields of each movie's newest payload."""
     return parse_payloads(newest(dated(movie_raw), ["movie_id"]), fields)
@@ -60,7 +66,7 @@ def catalogue_as_of(movie_raw: DataFrame, moment: Column) -> DataFrame:
     """Every movie as last described at or before `moment`, and whether it was seen afterwards."""
     fields = ["title", "release_date", *MEASURES]
     by_then = F.col("pulled_at") <= moment
-    later = movie_raw.where(~by_then).selectExpr("movie_id", "true AS seen_later").distinct()
+    later = movie_raw.where(~by_then).select("movie_id").distinct().selectExpr("*", "true AS seen_later")
     return (
         newest_payloads(movie_raw.where(by_then), fields)
         .join(later, "movie_id", "left")

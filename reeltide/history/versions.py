@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from reeltide.functions.dates import week_start
 from reeltide.functions.numbers import rounded_mean
 from reeltide.history.genre_lists import with_name_of_the_day
-from reeltide.history.payloads import parse_payloads
-from reeltide.history.readings import daily_readings, dated, newest
-from reeltide.operators.reuse import checkpointed, spread
+from reeltide.history.payloads import parse_payloads, per_genre
+from reeltide.history.readings import all_payloads, daily_readings, dated, newest
+from reeltide.operators.reuse import checkpointed
 from reeltide.schemas import ATTRIBUTES
 
 
@@ -49,7 +49,7 @@ def replay_genre_links(movie_raw: DataFrame) -> DataFrame:
 
 def stale_genre_links(movie_raw: DataFrame, links: DataFrame, genres: DataFrame) -> DataFrame:
     """Stored links that the movie's newest payload no longer lists. A refresh never removes them."""
-    listings = parse_payloads(dated(spread(movie_raw, "id")), ["genre_ids"])
+    listings = all_payloads(movie_raw, ["genre_ids"])
     movie_set = ["movie_id", "genre_ids"]
     genre_sets = checkpointed(newest(listings.select(*movie_set, "pulled_at", "raw_id"), movie_set))
     last_listed = (
@@ -69,8 +69,7 @@ def stale_genre_links(movie_raw: DataFrame, links: DataFrame, genres: DataFrame)
 def genre_trend_as_pulled(movie_raw: DataFrame, genre_raw: DataFrame) -> DataFrame:
     """Daily figures per genre, by the links and names that held on each day rather than today's."""
     figures = (
-        daily_readings(movie_raw, ["popularity", "genre_ids"])
-        .selectExpr("explode(genre_ids) AS genre_id", "snapshot_date", "popularity")
+        per_genre(daily_readings(movie_raw, ["popularity", "genre_ids"]))
         .groupBy("genre_id", "snapshot_date")
         .agg(F.expr("count(*) AS movie_count"), F.expr(f"{rounded_mean('popularity')} AS avg_popularity"))
     )

@@ -20,17 +20,22 @@ TEST_DATES = 14
 
 # The score of the greatest popularity that a fact can hold.
 _MAX_SCORE = "log1p(1e12)"
-_RELEASE_AGE = "datediff(snapshot_date, release_date)"
+_GAP = "datediff(snapshot_date, previous.snapshot_date)"
+# Interest peaks on the day of release and fades over about two weeks on either side.
+_RELEASE_BUZZ = "exp(-abs(datediff({}, release_date)) / 14)"
 
 _FORECAST_FEATURES = {
     "previous level": "previous.score",
     "last step": "previous.score - second_last",
     "distance from the recent mean": "previous.score - recent_mean",
     "rise above the recent low": "previous.score - recent_low",
+    "earlier readings": "ln(reading_no - 1)",
+    "just entered": "reading_no = 2",
+    "days since last seen": f"ln({_GAP})",
+    "returning": f"{_GAP} > 2",
+    "level before leaving": f"if({_GAP} > 2, previous.score, 0)",
     "weekend begins or ends": f"int({is_weekend('snapshot_date')}) - int({is_weekend('previous.snapshot_date')})",
-    "days since last seen": "ln(datediff(snapshot_date, previous.snapshot_date))",
-    "not released yet": f"{_RELEASE_AGE} < 0",
-    "newly released": f"if({_RELEASE_AGE} >= 0, exp(-{_RELEASE_AGE} / 30), 0)",
+    "release nears or recedes": " - ".join(map(_RELEASE_BUZZ.format, ["snapshot_date", "previous.snapshot_date"])),
 }
 
 _EXIT_FEATURES = {
@@ -41,7 +46,7 @@ _EXIT_FEATURES = {
     "first appearance": "days_listed = 1",
     "listed the date before": "stayed",
     "size of the day's list": "ln(fact_count)",
-    "close to release": f"abs({_RELEASE_AGE}) < 60",
+    "close to release": "abs(datediff(snapshot_date, release_date)) < 60",
 }
 
 
@@ -57,7 +62,8 @@ def forecast_popularity(facts: DataFrame, movies: DataFrame, test_dates: int = T
         f"lag(struct(snapshot_date, popularity, score)) OVER ({PER_MOVIE}) AS previous",
         f"lag(score, 2) OVER ({PER_MOVIE}) AS second_last",
         f"avg(score) OVER ({PER_MOVIE} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS recent_mean",
-        f"min(score) OVER ({PER_MOVIE} ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS recent_low",
+        f"min(score) OVER ({PER_MOVIE} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS recent_low",
+        f"row_number() OVER ({PER_MOVIE}) AS reading_no",
     )
     shown = ["movie_id", "snapshot_date", "popularity", "previous_popularity"]
     examples = checkpointed(

@@ -143,7 +143,7 @@ class SlicedOrder:
         # The join has the window's own keys, so it moves no row a second time.
         return (
             sliced.selectExpr("*", f"{inside} AS _inside")
-            .join(summaries.selectExpr(*self._slice_key, *carried), self._slice_key, "left")
+            .join(summaries.selectExpr(*self._slice_key, *carried), self._slice_key)
             .selectExpr(*rows.columns, f"{result} AS {name}")
         )
 

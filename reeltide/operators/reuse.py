@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.session import shared_folder
@@ -42,10 +42,11 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Share rows among all cores ahead of heavy parsing, if they come from too few files for that.
+def spread(rows: DataFrame, *key: Column) -> DataFrame:
+    """Share rows among all cores ahead of heavy work, if they come from too few files for that.
 
     A table of any real size has more files than the cluster has cores, and is left where it is.
+    Without a key, rows are dealt out evenly.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *key) if 0 < len(rows.inputFiles()) < cores else rows

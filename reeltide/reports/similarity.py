@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reeltide.operators.merging import union_all
 from reeltide.operators.picking import top_k
-from reeltide.operators.reuse import checkpointed
+from reeltide.operators.reuse import broadcast_if_small, checkpointed
 from reeltide.reports.star import last_facts
 
 MAX_INDEXED_GENRES = 10
@@ -59,7 +59,7 @@ def similar_movies(
     )
     others = f"slice(filter(nearest, other -> other.similar_id <> movie_id), 1, {size})"
     return (
-        movie_sets.join(neighbours, "genres")
+        movie_sets.join(broadcast_if_small(neighbours, max_rows=100_000), "genres")
         .selectExpr("movie_id", f"posexplode({others}) AS (position, other)")
         .selectExpr("movie_id", "position + 1 AS list_position", "other.similar_id", "other.similarity")
     )

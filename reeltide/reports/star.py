@@ -43,6 +43,16 @@ def view(name: str, **tables: DataFrame) -> DataFrame:
     return spark.sql(VIEWS[name], **tables)
 
 
+def through_views(stored: Star) -> Star:
+    """The star as the reporting views show it. The links have no view and are read as stored."""
+    return Star(
+        view("dim_genre", genre=stored.genres),
+        view("dim_movie", movie=stored.movies),
+        stored.links,
+        view("fact_movie_snapshot", movie_daily_stat=stored.facts),
+    )
+
+
 def of_known_movies(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """The rows whose movie is stored. Attributes are best joined later, after sorting and limiting."""
     return rows.join(movies, "movie_id", "left_semi")
@@ -72,7 +82,8 @@ def genre_names(links: DataFrame, genres: DataFrame) -> DataFrame:
 
     Joining facts to this rather than to the links makes a plain count a count of distinct movies.
     """
-    named = links.join(genres, "genre_id")
+    # Partitioning by movie serves both this grouping and the join that follows it.
+    named = links.join(genres, "genre_id").repartition("movie_id")
     return named.groupBy("movie_id", "genre_name").agg(F.expr("int(count(*)) AS link_count"))
 
 

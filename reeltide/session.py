@@ -21,6 +21,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column operation dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One daily run compiles more classes than the default cache holds, and a stream repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default, listing a table with a folder per day starts a task for every folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -49,6 +49,9 @@ class StoredTable:
         reader = self.spark.read.schema(self.table.ddl).option("basePath", self.location)
         return reader.parquet(pattern).selectExpr(*self.table.columns)
 
+    def count(self) -> int:
+        return self.read().count()
+
     def rows_of(self, records: Sequence[dict]) -> DataFrame:
         """A few Python records, such as a job's counts, under the table's schema."""
         return self.spark.sql(

@@ -71,6 +71,7 @@ REFRESH_LOG = Table(
     "refresh_log",
     {
         "run_no": "bigint",
+        "is_rebuild": "boolean",
         "last_movie_row": "bigint",
         "last_genre_list": "bigint",
         "new_raw_rows": "bigint",

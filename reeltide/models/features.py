@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Popularity is heavy-tailed, so models work on its logarithm. Negative values have no score.
 SCORE = "if(popularity >= 0, log1p(double(popularity)), NULL)"
+# A spread below this is the rounding noise of a constant.
+NOISE = 1e-12
 
 
 def on_log_scale(facts: DataFrame) -> DataFrame:

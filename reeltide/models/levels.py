@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.numbers import literal_array
-from reeltide.models.features import on_log_scale, with_features
+from reeltide.models.features import NOISE, on_log_scale, with_features
 from reeltide.operators.reuse import checkpointed
 from reeltide.reports.star import observed_dates
 
-# A spread below this is the rounding noise of a constant.
-_NOISE = 1e-12
-
 
 def day_effects(facts: DataFrame, iterations: int = 10) -> DataFrame:
     """The factor by which each date lifts every listed movie, by alternating means of log popularity.
@@ -82,7 +79,7 @@ def popularity_profiles(facts: DataFrame, profiles: int = 4, seed: int = 1) -> D
     standardized = [
         f"({trait} - {mean!r}D) / {spread!r}D"
         for trait, (mean, spread) in zip(traits, scales)
-        if (spread or 0) > _NOISE
+        if (spread or 0) > NOISE
     ]
     if not standardized:
         return movies.selectExpr("*", "1 AS profile")

@@ -8,16 +8,18 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reeltide.functions.dates import is_weekend
-from reeltide.models.features import SCORE, on_log_scale, with_features
+from reeltide.models.features import NOISE, SCORE, on_log_scale, with_features
 from reeltide.operators.reuse import checkpointed
 from reeltide.reports.star import PER_MOVIE, observed_dates
 
 TEST_DATES = 14
 
+# What size of weight the forecast expects of a feature before it has seen any data.
+_TYPICAL_WEIGHT = 0.5
 # The score of the greatest popularity that a fact can hold.
 _MAX_SCORE = "log1p(1e12)"
 _GAP = "datediff(snapshot_date, previous.snapshot_date)"
@@ -73,11 +75,14 @@ def forecast_popularity(facts: DataFrame, movies: DataFrame, test_dates: int = T
     )
     train, test = examples.where(f"dates_after >= {test_dates}"), examples.where(f"dates_after < {test_dates}")
 
-    mean_step, has_spread = _label_summary(train)
-    if has_spread:
-        predicted = LinearRegression(regParam=1e-3, solver="normal").fit(train).transform(test)
+    labels = _label_summary(train)
+    if labels.spread > NOISE:
+        # The penalty fades as examples accumulate. MLlib divides it by the spread of the labels.
+        penalty = (labels.spread / _TYPICAL_WEIGHT) ** 2 / labels.size
+        ridge = LinearRegression(regParam=penalty * labels.spread, standardization=False, solver="normal")
+        predicted = ridge.fit(train).transform(test)
     else:
-        predicted = test.withColumn("prediction", F.lit(mean_step or 0.0))
+        predicted = test.withColumn("prediction", F.lit(labels.mean if labels.size else 0.0))
     score = f"least(greatest(log1p(double(previous_popularity)) + prediction, 0D), {_MAX_SCORE})"
     return predicted.selectExpr(*shown, f"expm1({score}) AS predicted_popularity")
 
@@ -104,9 +109,9 @@ def predict_list_exits(facts: DataFrame, movies: DataFrame, test_dates: int = TE
     train = examples.where(f"dates_after > {test_dates}")
     test = examples.where(f"dates_after BETWEEN 1 AND {test_dates}")
 
-    exit_rate, has_both_outcomes = _label_summary(train)
-    if not has_both_outcomes:
-        return test.select(*shown, F.lit(0.5 if exit_rate is None else exit_rate).alias("exit_probability"))
+    labels = _label_summary(train)
+    if labels.spread <= NOISE:
+        return test.select(*shown, F.lit(labels.mean if labels.size else 0.5).alias("exit_probability"))
     model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(train)
     return model.transform(test).select(*shown, vector_to_array("probability")[1].alias("exit_probability"))
 
@@ -117,5 +122,7 @@ def _described(facts: DataFrame, movies: DataFrame, *day_figures: str) -> DataFr
     return dated.join(movies.select("movie_id", "release_date"), "movie_id", "left")
 
 
-def _label_summary(examples: DataFrame) -> tuple[float | None, bool]:
-    return tuple(examples.selectExpr("avg(label)", "coalesce(max(label) - min(label) > 1e-9, false)").first())
+def _label_summary(examples: DataFrame) -> Row:
+    return examples.selectExpr(
+        "count(*) AS size", "avg(label) AS mean", "coalesce(stddev_pop(label), 0) AS spread"
+    ).first()

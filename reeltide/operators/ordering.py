@@ -95,13 +95,27 @@ class SlicedOrder:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice as `_band` and `_part`, which rise along the order."""
-        rows = _with_cuts_passed(rows, "_value_cuts", self.value, self.value_cuts, self.cut_count)
-        rows = _with_cuts_passed(rows, "_tie_break_cuts", self.tie_break, self.tie_break_cuts, self.cut_count)
+        searches = {
+            "_value_cuts": (self.value, self.value_cuts),
+            "_tie_break_cuts": (self.tie_break, self.tie_break_cuts),
+        }
+        # Count the cuts at or below each column by binary search. Spark compiles a projection per
+        # step, whereas a lambda over the array would be interpreted.
+        rows = rows.selectExpr("*", *(f"0 AS {count}" for count in searches))
+        for bit in reversed(range(self.cut_count.bit_length())):
+            step = 1 << bit
+            rows = rows.selectExpr(
+                f"* EXCEPT ({', '.join(searches)})",
+                *(
+                    f"{count} + if(get({cuts}, {count} + {step - 1}) <= {column}, {step}, 0) AS {count}"
+                    for count, (column, cuts) in searches.items()
+                ),
+            )
         # A value that is two or more of the cuts gets a band to itself, and so does null.
         is_frequent = f"coalesce(get({self.value_cuts}, _value_cuts - 2) = {self.value}, false)"
         band = f"nvl2({self.value}, 2 * _value_cuts - int({is_frequent}), {2 * self.cut_count + 1})"
         return rows.selectExpr(
-            "* EXCEPT (_value_cuts, _tie_break_cuts)",
+            f"* EXCEPT ({', '.join(searches)})",
             f"{'-' if self.descending else ''}{band} AS _band",
             f"if({self.value} IS NULL OR {is_frequent}, _tie_break_cuts, 0) AS _part",
         )
@@ -146,16 +160,3 @@ class SlicedOrder:
             .join(summaries.selectExpr(*self._slice_key, *carried), self._slice_key)
             .selectExpr(*rows.columns, f"{result} AS {name}")
         )
-
-
-def _with_cuts_passed(rows: DataFrame, name: str, column: str, cuts: str, cut_count: int) -> DataFrame:
-    """Add how many of the ascending cuts are at most the column's value.
-
-    This is a binary search with one projection per step, which Spark compiles; a lambda over the
-    array would be interpreted.
-    """
-    rows = rows.selectExpr("*", f"0 AS {name}")
-    for bit in reversed(range(cut_count.bit_length())):
-        further = f"{name} + {1 << bit}"
-        rows = rows.withColumn(name, F.expr(f"if(get({cuts}, {further} - 1) <= {column}, {further}, {name})"))
-    return rows

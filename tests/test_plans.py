@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reeltide.plans.index import PLANS, sql_definition
@@ -12,11 +14,26 @@ DEFINED = [name for name in PLANS if sql_definition(name)]
 UNDEFINED = sorted(set(PLANS) - set(DEFINED))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts all selected comparisons at once, since one plan on small tables leaves most cores idle."""
+
+    def compare(name: str, folder: str) -> None:
+        assert_matches_sql(PLANS[name](spark, folder), sql_definition(name), folder)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
+    yield {
+        (case["name"], case["data"]): pool.submit(compare, case["name"], request.getfixturevalue(case["data"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["sample_folder", "odd_folder", "empty_folder"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_plan_matches_its_definition(spark, request, name, data):
-    folder = request.getfixturevalue(data)
-    assert_matches_sql(PLANS[name](spark, folder), sql_definition(name), folder)
+def test_plan_matches_its_definition(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("name", UNDEFINED)

@@ -26,9 +26,9 @@ def with_entries(lists: DataFrame) -> DataFrame:
 
 def list_entries(lists: DataFrame) -> DataFrame:
     """One row per entry of each list, complete or not, in place of the list's payload."""
-    entries = with_entries(lists).selectExpr("* EXCEPT (raw_payload, entries)", "posexplode(entries) AS (position, entry)")
+    entries = with_entries(lists).selectExpr("*", "posexplode(entries) AS (position, entry)")
     return entries.selectExpr(
-        "* EXCEPT (position)",
+        "* EXCEPT (raw_payload, entries, position)",
         "position + 1 AS entry_no",
         f"{json_values.as_whole(json_values.member('entry', 'id'))} AS genre_id",
         f"{json_values.as_text(json_values.member('entry', 'name'))} AS genre_name",

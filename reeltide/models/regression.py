@@ -40,7 +40,8 @@ def least_squares(rows: DataFrame, target: str, terms: dict[str, str]) -> DataFr
     def matrix(replaced: str | None = None) -> list[list[str]]:
         return [[cov(a, "target" if b == replaced else b) for b in names] for a in names]
 
-    moments = rows.selectExpr(f"{target} AS target", *(f"{term} AS {name}" for name, term in terms.items())).selectExpr(
+    values = rows.selectExpr(f"{target} AS target", *(f"{term} AS {name}" for name, term in terms.items()))
+    moments = values.selectExpr(
         "count(*) AS row_count",
         f"{' AND '.join(map(varies, names))} AS all_vary",
         *(f"avg({name}) AS mean_{name}" for name in columns),
@@ -48,8 +49,9 @@ def least_squares(rows: DataFrame, target: str, terms: dict[str, str]) -> DataFr
     )
     determinant = _determinant(matrix())
     is_unique = f"all_vary AND {determinant} > {_SINGULAR} * {' * '.join(cov(name, name) for name in names)}"
-    slopes = moments.selectExpr(
-        "*", *(f"if({is_unique}, try_divide({_determinant(matrix(name))}, {determinant}), NULL) AS {name}" for name in names)
+    # Cramer's rule.
+    slopes = moments.selectExpr("*", f"if({is_unique}, {determinant}, NULL) AS determinant").selectExpr(
+        "*", *(f"{_determinant(matrix(name))} / determinant AS {name}" for name in names)
     )
     intercept = " - ".join(["mean_target", *(f"{name} * mean_{name}" for name in names)])
     return (

@@ -26,7 +26,7 @@ def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataF
 def with_outcome(after: DataFrame, before: DataFrame, key: Sequence[str]) -> DataFrame:
     """Label each row of a merged table as `inserted`, `updated` or `unchanged`."""
     values = f"struct({', '.join(name for name in after.columns if name not in key)})"
-    earlier = before.selectExpr(*key, f"{values} AS _before")
+    earlier = before.dropDuplicates(list(key)).selectExpr(*key, f"{values} AS _before")
     return after.join(earlier, list(key), "left").selectExpr(
         *after.columns,
         "CASE WHEN _before IS NULL THEN 'inserted'"

@@ -67,11 +67,8 @@ def ingest_genre_lists(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = working_copy(tables, [GENRE_RAW])
     ingest(warehouse, tables.responses(), [GENRE_ENDPOINT])
     appended = genre_lists.with_entries(warehouse.table(GENRE_RAW).read().where("load_no > 0"))
-    return plain(
-        appended.selectExpr(
-            "batch_no", "page_number", "id", "raw_payload", "pulled_at", "coalesce(array_size(entries), 0) AS genre_count"
-        )
-    )
+    genre_count = "coalesce(array_size(entries), 0) AS genre_count"
+    return plain(appended.selectExpr("batch_no", "page_number", "id", "raw_payload", "pulled_at", genre_count))
 
 
 def upsert_genres(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType, IntegerType
@@ -21,7 +21,7 @@ def plain(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"cast({name} AS {to}) AS {name}" if to else name for name, to in types.items()))
 
 
-def working_copy(source: TableFolder, tables: Iterable[Table] = ()) -> Warehouse:
+def working_copy(source: TableFolder, tables: Collection[Table] = ()) -> Warehouse:
     """A new warehouse, with catalog names of its own, that starts from copies of the given tables."""
     root = new_work_folder(source.spark)
     warehouse = Warehouse(source.spark, root, catalog_prefix=f"copy_{root[-12:]}_")

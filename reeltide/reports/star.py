@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.dates import is_weekend, iso_weekday
 from reeltide.operators.reuse import broadcast_if_small
-from reeltide.schemas import GENRE, MEASURES, MOVIE, MOVIE_DAILY_STAT
+from reeltide.schemas import GENRE, MOVIE, MOVIE_DAILY_STAT
 from reeltide.sources.folder import Star
 
 PER_MOVIE = "PARTITION BY movie_id ORDER BY snapshot_date"
@@ -71,10 +71,8 @@ def on_newest_date(rows: DataFrame, facts: DataFrame) -> DataFrame:
 
 def last_facts(facts: DataFrame) -> DataFrame:
     """Each movie's most recent fact, however old, nulls included."""
-    return facts.groupBy("movie_id").agg(
-        F.expr("max(snapshot_date) AS snapshot_date"),
-        *(F.expr(f"max_by({measure}, snapshot_date) AS {measure}") for measure in MEASURES),
-    )
+    columns = [name for name in facts.columns if name != "movie_id"]
+    return facts.groupBy("movie_id").agg(*(F.expr(f"max_by({name}, snapshot_date) AS {name}") for name in columns))
 
 
 def genre_names(links: DataFrame, genres: DataFrame) -> DataFrame:

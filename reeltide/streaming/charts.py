@@ -18,6 +18,7 @@ from reeltide.history.readings import MOVIE_DAY, daily_readings, keep_newest
 from reeltide.operators.reuse import cached
 from reeltide.reports.charts import daily_leaders, daily_movers, with_daily_rank, with_rank_change
 from reeltide.reports.genres import daily_figures
+from reeltide.reports.star import last_facts
 from reeltide.schemas import SCORE, Table
 from reeltide.streaming.job import StreamJob
 from reeltide.warehouse.layout import Warehouse
@@ -92,11 +93,7 @@ class BiggestMoversStream(ChartStream):
         ranks = self.warehouse.read(self.readings).select(*MOVIE_DAY, "daily_rank")
         is_affected = f"snapshot_date >= DATE '{days[0]}'"
         # Of the earlier days, only each movie's last rank matters.
-        last_before = (
-            ranks.where(f"NOT {is_affected}")
-            .groupBy("movie_id")
-            .agg(F.expr("max(snapshot_date) AS snapshot_date"), F.expr("max_by(daily_rank, snapshot_date) AS daily_rank"))
-        )
+        last_before = last_facts(ranks.where(f"NOT {is_affected}"))
         return daily_movers(with_rank_change(ranks.where(is_affected).unionByName(last_before)))
 
 

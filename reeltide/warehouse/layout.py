@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -122,8 +122,11 @@ class Warehouse(TableFolder):
     def read(self, table: Table) -> DataFrame:
         return self.table(table).read().selectExpr(*table.columns)
 
-    def import_tables(self, source: TableFolder, tables: Iterable[Table]) -> None:
-        """Start from copies of existing tables, replacing any of the same name."""
+    def import_tables(self, source: TableFolder, tables: Collection[Table]) -> None:
+        """Start from copies of existing tables. Nothing is copied if any of them has rows here."""
+        occupied = [table.name for table in tables if not self.read(table).isEmpty()]
+        if occupied:
+            raise FileExistsError(f"{self.root} already holds {', '.join(occupied)}")
         run_together(self.spark, [partial(self._import_table, source, table) for table in tables])
 
     def _import_table(self, source: TableFolder, table: Table) -> None:
@@ -133,4 +136,4 @@ class Warehouse(TableFolder):
             for name in stored.table.columns
             if name not in table.columns
         )
-        stored.overwrite(source.read(table).selectExpr("*", *lineage))
+        stored.append(source.read(table).selectExpr("*", *lineage))

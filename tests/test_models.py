@@ -114,7 +114,8 @@ def test_predictions_do_not_see_the_future(spark, sample_folder, model, predicti
 
 def test_predictions_fall_back_without_training_data(spark, tables):
     source = tables(movie_daily_stat=[fact(1, 1, 8), fact(1, 2, 20), fact(2, 1)]).root
-    assert [row.predicted_popularity for row in models.popularity_forecast(spark, source).collect()] == pytest.approx([8])
+    (forecast,) = models.popularity_forecast(spark, source).collect()
+    assert forecast.predicted_popularity == pytest.approx(8)
     assert bag(models.list_exit_prediction(spark, source).drop("snapshot_date")) == [(1, False, 0.5), (2, True, 0.5)]
 
 

@@ -77,6 +77,12 @@ def test_upsert_overwrites_with_nulls_and_keeps_other_rows(spark):
     ]
 
 
+def test_a_pair_that_was_stored_twice_is_merged_into_one(spark):
+    stored, key = spark.sql("VALUES (1, 5), (1, 5) AS t(a, b)"), ["a", "b"]
+    merged = upsert(stored, spark.sql("VALUES (1, 6) AS t(a, b)"), key)
+    assert bag(with_outcome(merged, stored, key)) == [(1, 5, "unchanged"), (1, 6, "inserted")]
+
+
 def test_constraint_violations_count_rows(tables):
     broken = tables(
         movie=[movie(1), movie(1), (2, *[None] * 6)],

@@ -24,6 +24,14 @@ def test_an_unwritten_table_is_empty_and_has_its_columns(warehouse):
     assert facts.isEmpty()
 
 
+def test_an_import_never_replaces_stored_rows(tables, warehouse):
+    warehouse.import_tables(tables(genre=[(1, "Heist")]), [GENRE])
+    with pytest.raises(FileExistsError, match="genre"):
+        warehouse.import_tables(tables(genre=[(2, "Saga")], movie_daily_stat=[fact(1, 1)]), [MOVIE_DAILY_STAT, GENRE])
+    assert bag(warehouse.genres()) == [(1, "Heist")]
+    assert warehouse.facts().isEmpty()
+
+
 def test_upsert_rewrites_only_the_touched_days(tables, warehouse):
     warehouse.import_tables(tables(movie_daily_stat=[fact(1, 1, 5), fact(1, 2, 6), fact(2, 2, 7)]), [MOVIE_DAILY_STAT])
     table = warehouse.table(MOVIE_DAILY_STAT)
@@ -48,7 +56,7 @@ def test_staged_rows_outlive_their_input_but_not_their_block(spark, tables, ware
     warehouse.import_tables(tables(genre=[(1, "Heist")]), [GENRE])
     with staging(spark) as stage:
         staged = stage(warehouse.genres())
-        warehouse.import_tables(tables(genre=[(2, "Saga")]), [GENRE])
+        warehouse.table(GENRE).overwrite(tables(genre=[(2, "Saga")]).genres())
         assert bag(staged) == [(1, "Heist")]
     assert not any(exists(spark, path) for path in staged.inputFiles())
 

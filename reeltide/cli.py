@@ -25,7 +25,7 @@ from reeltide.warehouse import catalog
 from reeltide.warehouse.daily import run_daily
 from reeltide.warehouse.ingest import ingest
 from reeltide.warehouse.layout import Warehouse
-from reeltide.warehouse.outbox import fill_outbox, newest_digest_date
+from reeltide.warehouse.outbox import fill_outbox, queue_newest
 from reeltide.warehouse.publish import publish
 from reeltide.warehouse.refresh import ConstraintError, rebuild, refresh
 
@@ -127,9 +127,8 @@ def _rebuild(args: Namespace) -> None:
 def _digest(args: Namespace) -> None:
     """Put the newest date's message into the outbox."""
     warehouse = _warehouse(args)
-    star = warehouse.star()
-    dates = "true" if args.all_dates else newest_digest_date(star)
-    _report({"messages": fill_outbox(warehouse, star, _channel(args), dates)})
+    queue = fill_outbox if args.all_dates else queue_newest
+    _report({"messages": queue(warehouse, warehouse.star(), _channel(args))})
 
 
 def _publish(args: Namespace) -> None:

@@ -55,9 +55,8 @@ class SlicedOrder:
         """Estimate the cuts from a `fraction` of the rows to order, or of cheaper ones spread like them."""
         slices = slices or min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
         columns = (value, tie_break)
-        quantiles = rows.sample(fraction, seed=1).selectExpr(
-            *(f"cast({even_quantiles(column, slices)} AS array<string>)" for column in columns)
-        ).first()
+        estimates = [f"cast({even_quantiles(column, slices)} AS array<string>)" for column in columns]
+        quantiles = rows.sample(fraction, seed=1).selectExpr(estimates).first()
         types = dict(rows.dtypes)
         value_cuts, tie_break_cuts = (
             literal_array(cuts or [], types[column]) for column, cuts in zip(columns, quantiles)
@@ -153,6 +152,7 @@ class SlicedOrder:
         self, rows: DataFrame, name: str, *, inside: str, summary: str, carried: list[str], result: str
     ) -> DataFrame:
         sliced = self.sliced(rows)
+        # A group has one summary per slice, however many rows it has, so `carried` may span it.
         summaries = sliced.groupBy(self._slice_key).agg(F.expr(f"{summary} AS _summary"))
         # The join has the window's own keys, so it moves no row a second time.
         return (

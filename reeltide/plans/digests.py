@@ -10,7 +10,7 @@ from reeltide.reports import digest
 from reeltide.session import new_work_folder
 from reeltide.sources.folder import TableFolder
 from reeltide.warehouse.layout import DIGEST_CAPTION, OUTBOX
-from reeltide.warehouse.outbox import backfill_captions, fill_outbox, newest_digest_date
+from reeltide.warehouse.outbox import backfill_captions, fill_outbox, queue_newest
 from reeltide.warehouse.publish import publish
 
 
@@ -22,8 +22,8 @@ def overview_snippets(spark: SparkSession, folder: str) -> DataFrame:
 def daily_digest(spark: SparkSession, folder: str, channel: digest.Channel = digest.Channel()) -> DataFrame:
     """The newest date's message, put into an outbox."""
     tables = TableFolder(spark, folder)
-    warehouse, star = working_copy(tables), tables.star()
-    fill_outbox(warehouse, star, channel, newest_digest_date(star))
+    warehouse = working_copy(tables)
+    queue_newest(warehouse, tables.star(), channel)
     return warehouse.read(OUTBOX).selectExpr("snapshot_date", "caption", "message_kind = 'photo' AS with_photo")
 
 

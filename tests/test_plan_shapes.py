@@ -49,7 +49,7 @@ def test_filters_do_not_repeat_the_parse(spark, odd_folder, explain, name):
 
 def test_a_day_is_ranked_in_slices(spark, odd_folder, explain):
     plan = explain(reports.rank_change(spark, odd_folder))
-    assert re.findall(r"rank\(popularity\) windowspecdefinition\((.*?), popularity", plan) == [
+    assert re.findall(r"rank\(millionths\) windowspecdefinition\((.*?), millionths", plan) == [
         "snapshot_date, _band, _part"
     ]
 

@@ -15,6 +15,7 @@ from reeltide.plans.index import PLANS
 from reeltide.reports.digest import Channel
 from reeltide.schemas import BRONZE, SILVER
 from reeltide.session import build_session
+from reeltide.sources.files import exists
 from reeltide.sources.folder import TableFolder
 from reeltide.sources.inbox import RESPONSES, export_archive
 from reeltide.streaming.charts import BiggestMoversStream, GenreTrendStream, TopTrendingStream
@@ -65,8 +66,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.action(args)
-    except ConstraintError as error:
-        print(f"The refresh failed: {error}", file=sys.stderr)
+    except (ConstraintError, FileExistsError, FileNotFoundError) as error:
+        print(f"reeltide: {error}", file=sys.stderr)
         return 1
     return 0
 
@@ -98,19 +99,19 @@ def _parser() -> argparse.ArgumentParser:
 
 def _import(args: Namespace) -> None:
     """Start a warehouse from copies of the six existing tables."""
-    warehouse = _warehouse(args)
+    warehouse = _warehouse(args, may_be_new=True)
     warehouse.import_tables(TableFolder(warehouse.spark, args.source), (*BRONZE, *SILVER))
 
 
 def _daily(args: Namespace) -> None:
     """Ingest, refresh and digest in turn."""
-    warehouse = _warehouse(args)
+    warehouse = _warehouse(args, may_be_new=True)
     _report(run_daily(warehouse, RESPONSES.read(warehouse.spark, args.landing), _channel(args)))
 
 
 def _ingest(args: Namespace) -> None:
     """Append new landed pulls to the raw tables."""
-    warehouse = _warehouse(args)
+    warehouse = _warehouse(args, may_be_new=True)
     ingest(warehouse, RESPONSES.read(warehouse.spark, args.landing))
 
 
@@ -143,7 +144,7 @@ def _archive(args: Namespace) -> None:
 
 def _stream(args: Namespace) -> None:
     """Run a streaming job over the files it has not taken yet."""
-    job = STREAMS[args.job](_warehouse(args), _channel(args))
+    job = STREAMS[args.job](_warehouse(args, may_be_new=True), _channel(args))
     if args.every:
         job.start(args.inbox, processingTime=args.every).awaitTermination()
     else:
@@ -168,8 +169,12 @@ def _list(_: Namespace) -> None:
         print(f"{name:30}{plan.__doc__}")
 
 
-def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse)
+def _warehouse(args: Namespace, *, may_be_new: bool = False) -> Warehouse:
+    spark = build_session()
+    # A mistyped path would otherwise read as empty tables, and replace good output with nothing.
+    if not may_be_new and not exists(spark, args.warehouse):
+        raise FileNotFoundError(f"there is no warehouse at {args.warehouse}")
+    return Warehouse(spark, args.warehouse)
 
 
 def _channel(args: Namespace) -> Channel:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reeltide.functions.numbers import literal_array
-from reeltide.operators.reuse import cached
+from reeltide.operators.reuse import checkpointed
 
 # One linked movie in this many is kept out of training, so that the suggestions can be judged.
 HOLD_OUT_EVERY = 5
@@ -21,8 +22,8 @@ def suggest_genres(movies: DataFrame, links: DataFrame) -> DataFrame:
 
     A naive Bayes model over word counts learns from every link of the other movies.
     """
-    genre_ids = links.groupBy("movie_id").agg({"genre_id": "collect_list"}).toDF("movie_id", "genre_ids")
-    described = (
+    genre_ids = links.groupBy("movie_id").agg(F.expr("collect_set(genre_id) AS genre_ids"))
+    described = checkpointed(
         movies.where("overview <> ''")
         .join(genre_ids, "movie_id", "left")
         .selectExpr(
@@ -33,13 +34,14 @@ def suggest_genres(movies: DataFrame, links: DataFrame) -> DataFrame:
         )
     )
     to_score = described.where("is_held_out OR genre_ids IS NULL")
-    with cached(described.where("NOT is_held_out AND genre_ids IS NOT NULL")) as train:
-        if train.isEmpty():
-            return to_score.selectExpr("movie_id", "is_held_out", "bigint(NULL) AS suggested_genre_id")
-        counter = CountVectorizer(inputCol="words", outputCol="features").fit(train)
-        examples = counter.transform(train).selectExpr("features", "explode(genre_ids) AS genre_id")
-        labeller = StringIndexer(inputCol="genre_id", outputCol="label").fit(examples)
-        model = NaiveBayes().fit(labeller.transform(examples))
+    train = described.where("NOT is_held_out AND genre_ids IS NOT NULL")
+    if train.isEmpty():
+        return to_score.selectExpr("movie_id", "is_held_out", "bigint(NULL) AS suggested_genre_id")
+
+    counter = CountVectorizer(inputCol="words", outputCol="features").fit(train)
+    examples = counter.transform(train).selectExpr("features", "explode(genre_ids) AS genre_id")
+    labeller = StringIndexer(inputCol="genre_id", outputCol="label").fit(examples)
+    model = NaiveBayes().fit(labeller.transform(examples))
 
     suggested = f"{literal_array(labeller.labels, 'bigint')}[int(prediction)]"
     scored = model.transform(counter.transform(to_score))

@@ -18,8 +18,10 @@ from reeltide.reports.star import PER_MOVIE, observed_dates
 
 TEST_DATES = 14
 
-# What size of weight the forecast expects of a feature before it has seen any data.
-_TYPICAL_WEIGHT = 0.5
+# An example counts half as much for every 180 dates that have followed it.
+_WEIGHT = "pow(0.5, dates_after / 180) AS weight"
+# What size of coefficient the forecast expects of a feature before it has seen any data.
+_TYPICAL_COEFFICIENT = 0.5
 # The score of the greatest popularity that a fact can hold.
 _MAX_SCORE = "log1p(1e12)"
 _GAP = "datediff(snapshot_date, previous.snapshot_date)"
@@ -71,15 +73,17 @@ def forecast_popularity(facts: DataFrame, movies: DataFrame, test_dates: int = T
     examples = checkpointed(
         with_features(steps.where("previous IS NOT NULL"), _FORECAST_FEATURES.values())
         .selectExpr("*", "previous.popularity AS previous_popularity", "score - previous.score AS label")
-        .select(*shown, "dates_after", "features", "label")
+        .selectExpr(*shown, "dates_after", "features", "label", _WEIGHT)
     )
     train, test = examples.where(f"dates_after >= {test_dates}"), examples.where(f"dates_after < {test_dates}")
 
     labels = _label_summary(train)
     if labels.spread > NOISE:
         # The penalty fades as examples accumulate. MLlib divides it by the spread of the labels.
-        penalty = (labels.spread / _TYPICAL_WEIGHT) ** 2 / labels.size
-        ridge = LinearRegression(regParam=penalty * labels.spread, standardization=False, solver="normal")
+        penalty = (labels.spread / _TYPICAL_COEFFICIENT) ** 2 / labels.size
+        ridge = LinearRegression(
+            regParam=penalty * labels.spread, standardization=False, solver="normal", weightCol="weight"
+        )
         predicted = ridge.fit(train).transform(test)
     else:
         predicted = test.withColumn("prediction", F.lit(labels.mean if labels.size else 0.0))
@@ -103,7 +107,7 @@ def predict_list_exits(facts: DataFrame, movies: DataFrame, test_dates: int = TE
     shown = ["movie_id", "snapshot_date", "left_list"]
     examples = checkpointed(
         with_features(history, _EXIT_FEATURES.values()).selectExpr(
-            *shown, "dates_after", "features", "double(left_list) AS label"
+            *shown, "dates_after", "features", "double(left_list) AS label", _WEIGHT
         )
     )
     train = examples.where(f"dates_after > {test_dates}")
@@ -112,7 +116,7 @@ def predict_list_exits(facts: DataFrame, movies: DataFrame, test_dates: int = TE
     labels = _label_summary(train)
     if labels.spread <= NOISE:
         return test.select(*shown, F.lit(labels.mean if labels.size else 0.5).alias("exit_probability"))
-    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(train)
+    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4, weightCol="weight").fit(train)
     return model.transform(test).select(*shown, vector_to_array("probability")[1].alias("exit_probability"))
 
 
@@ -124,5 +128,5 @@ def _described(facts: DataFrame, movies: DataFrame, *day_figures: str) -> DataFr
 
 def _label_summary(examples: DataFrame) -> Row:
     return examples.selectExpr(
-        "count(*) AS size", "avg(label) AS mean", "coalesce(stddev_pop(label), 0) AS spread"
+        "sum(weight) AS size", "avg(label) AS mean", "coalesce(stddev_pop(label), 0) AS spread"
     ).first()

@@ -25,10 +25,11 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(path) or []]
 
 
-def make_folder(spark: SparkSession, location: str) -> None:
-    """Create the folder and its parents, unless they exist."""
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Create the folder and its parents unless they exist, and return its fully qualified path."""
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
 
 
 @contextmanager

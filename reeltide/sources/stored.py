@@ -103,12 +103,11 @@ class StoredTable:
 
     def register(self) -> None:
         """Declare the table in the catalog, unless it is there. Later writes keep the entry current."""
-        make_folder(self.spark, self.location)
         partitioning = f"PARTITIONED BY ({self.table.partition})" if self.table.partition else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({self.table.ddl})"
             f" USING parquet {partitioning} LOCATION {{location}}",
-            location=self.location,
+            location=make_folder(self.spark, self.location),
         )
         self._sync_catalog()
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from reeltide.history.payloads import PAYLOAD_FIELDS
 from reeltide.history.readings import MOVIE_DAY, daily_readings, keep_newest
-from reeltide.operators.reuse import cached
 from reeltide.reports.charts import daily_leaders, daily_movers, with_daily_rank, with_rank_change
 from reeltide.reports.genres import daily_figures
 from reeltide.reports.star import last_facts
 from reeltide.schemas import SCORE, Table
+from reeltide.sources.files import staging
 from reeltide.streaming.job import StreamJob
 from reeltide.warehouse.layout import Warehouse
 
@@ -50,7 +50,8 @@ class ChartStream(StreamJob):
 
     def apply(self, delivery: DataFrame, delivery_no: int) -> None:
         fields = [name for name in self.readings.columns if name in PAYLOAD_FIELDS]
-        with cached(daily_readings(delivery, fields).select(*MOVIE_DAY, "raw_id", "pulled_at", *fields)) as new:
+        with staging(self.spark) as stage:
+            new = stage(daily_readings(delivery, fields).select(*MOVIE_DAY, "raw_id", "pulled_at", *fields))
             days = self.warehouse.table(self.readings).merge(new, self.merge_readings)
         if days:
             self.warehouse.table(self.chart).upsert(self.redo(days), key=["snapshot_date"])

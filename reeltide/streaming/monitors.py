@@ -12,8 +12,9 @@ from reeltide.functions.dates import hour_start
 from reeltide.history.payloads import is_missing, misfits, parse_payloads
 from reeltide.history.readings import MOVIE_DAY, OLDEST_FIRST, dated
 from reeltide.operators.picking import first_per_key
-from reeltide.operators.reuse import cached, checkpointed
+from reeltide.operators.reuse import checkpointed
 from reeltide.schemas import ATTRIBUTES, MEASURES, SCORE, Table
+from reeltide.sources.files import staging
 from reeltide.streaming.job import StreamJob
 from reeltide.warehouse.layout import Warehouse
 
@@ -97,7 +98,8 @@ class StayStream(StreamJob):
         stays = table.read()
         if not stays.where(f"delivery_no = {delivery_no}").isEmpty():
             return
-        daily_spans = dated(delivery).groupBy(MOVIE_DAY).agg(
+        rows = dated(delivery)
+        daily_spans = rows.groupBy(MOVIE_DAY).agg(
             F.expr("min(pulled_at) AS first_seen_at"),
             F.expr("max(pulled_at) AS last_seen_at"),
             F.expr("count(*) AS row_count"),
@@ -129,8 +131,8 @@ class LoadMonitorStream(StreamJob):
         )
 
     def apply(self, delivery: DataFrame, delivery_no: int) -> None:
-        with cached(delivery) as changed_hours:
-            self.warehouse.table(HOURLY_LOAD).upsert(changed_hours)
+        with staging(self.spark) as stage:
+            self.warehouse.table(HOURLY_LOAD).upsert(stage(delivery))
 
     def result(self) -> DataFrame:
         return self.warehouse.read(HOURLY_LOAD)

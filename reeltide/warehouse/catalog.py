@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from reeltide.operators.merging import union_all
 from reeltide.reports.star import VIEWS
 from reeltide.schemas import BRONZE, SILVER
+from reeltide.sources.files import make_folder
 from reeltide.warehouse.layout import Warehouse
 
 LAYERS = ("bronze", "silver", "gold")
@@ -18,7 +19,7 @@ def register(warehouse: Warehouse) -> None:
     for layer in LAYERS:
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {warehouse.database(layer)} LOCATION {{location}}",
-            location=f"{warehouse.root}/_catalog/{layer}",
+            location=make_folder(spark, f"{warehouse.root}/_catalog/{layer}"),
         )
     for table in (*BRONZE, *SILVER):
         warehouse.table(table).register()

@@ -24,7 +24,6 @@ _WEIGHT = "pow(0.5, dates_after / 180) AS weight"
 _TYPICAL_COEFFICIENT = 0.5
 # The score of the greatest popularity that a fact can hold.
 _MAX_SCORE = "log1p(1e12)"
-_GAP = "datediff(snapshot_date, previous.snapshot_date)"
 # Interest peaks on the day of release and fades over about two weeks on either side.
 _RELEASE_BUZZ = "exp(-abs(datediff({}, release_date)) / 14)"
 
@@ -35,9 +34,6 @@ _FORECAST_FEATURES = {
     "rise above the recent low": "previous.score - recent_low",
     "earlier readings": "ln(reading_no - 1)",
     "just entered": "reading_no = 2",
-    "days since last seen": f"ln({_GAP})",
-    "returning": f"{_GAP} > 2",
-    "level before leaving": f"if({_GAP} > 2, previous.score, 0)",
     "weekend begins or ends": f"int({is_weekend('snapshot_date')}) - int({is_weekend('previous.snapshot_date')})",
     "release nears or recedes": " - ".join(map(_RELEASE_BUZZ.format, ["snapshot_date", "previous.snapshot_date"])),
 }

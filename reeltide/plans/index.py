@@ -14,7 +14,7 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 PLANS: dict[str, Plan] = {
     name: function
-    for module in (loads, digests, reports, history, checks, models, streams)
+    for module in (reports, history, checks, loads, digests, models, streams)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

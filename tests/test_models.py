@@ -70,6 +70,15 @@ def test_forecasts_cover_every_repeat_reading_of_the_newest_dates(spark, folder)
     assert np.mean((predicted - actual) ** 2) < 0.9 * np.mean((previous - actual) ** 2)
 
 
+def test_forecasts_hold_up_when_an_oversized_list_is_among_the_test_dates(spark, sample_folder):
+    tables = TableFolder(spark, sample_folder)
+    (busiest,) = tables.facts().selectExpr("mode(snapshot_date)").first()
+    facts = tables.facts().where(f"snapshot_date <= DATE '{busiest}' + 5")
+    rows = forecast_popularity(facts, tables.movies()).collect()
+    actual, previous, predicted = np.log1p(np.array([row[2:] for row in rows], dtype=float)).T
+    assert np.mean((predicted - actual) ** 2) < np.mean((previous - actual) ** 2)
+
+
 def test_exits_are_labelled_on_the_dates_before_the_newest(spark, folder):
     _, expected = run_sql(
         """SELECT movie_id, snapshot_date,

@@ -61,6 +61,13 @@ def test_any_order_and_a_stop_in_mid_delivery_give_the_batch_result(spark, odd_f
     assert_matches_sql(plain(job.result()), sql_definition(name), odd_folder)
 
 
+def test_a_stopped_backfill_goes_on_without_counting_rows_twice(spark, odd_folder, warehouse):
+    history = TableFolder(spark, odd_folder).movie_raw()
+    with stopped_at(STAY, after_writing=True):
+        StayStream(warehouse).backfill(history)
+    assert_matches_sql(StayStream(warehouse).backfill(history), sql_definition("stream_list_sessions"), odd_folder)
+
+
 def test_a_refused_payload_withdraws_the_movie_until_a_newer_good_one_comes(tables, warehouse, deliver):
     job = RefreshStream(warehouse, tables(genre_raw=[genre_list(1, at(1), (1, "A"), (2, "B"), (3, "C"))]).genre_raw())
     deliver(job, raw(1, 1, at(1), popularity=5, genre_ids=[1]))

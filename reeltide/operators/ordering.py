@@ -19,6 +19,8 @@ from reeltide.session import shuffle_partitions
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 4096
+# The cuts are estimated from about this many rows per slice, however many rows there are.
+SAMPLE_PER_SLICE = 200
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -50,10 +52,10 @@ class SlicedOrder:
         within: Sequence[str] = (),
         descending: bool = False,
         slices: int | None = None,
-        fraction: float = 0.1,
     ) -> SlicedOrder:
-        """Estimate the cuts from a `fraction` of the rows to order, or of cheaper ones spread like them."""
+        """Estimate the cuts from the rows to order, or from cheaper ones spread like them."""
         slices = slices or min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+        fraction = min(1.0, SAMPLE_PER_SLICE * slices / max(rows.count(), 1))
         columns = (value, tie_break)
         estimates = [f"cast({even_quantiles(column, slices)} AS array<string>)" for column in columns]
         quantiles = rows.sample(fraction, seed=1).selectExpr(estimates).first()

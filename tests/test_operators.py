@@ -46,7 +46,7 @@ def test_sliced_order_equals_a_plain_window(skewed, slices, options, window):
 @pytest.mark.parametrize("size", [0, 1, 3, 4, 6])
 def test_tiles_of_very_few_rows(spark, size):
     rows = spark.range(size).selectExpr("id", "id DIV 3 AS value")
-    tiles = SlicedOrder.fit(rows, "value", "id", fraction=1.0).ntile(rows, "tile", 4)
+    tiles = SlicedOrder.fit(rows, "value", "id").ntile(rows, "tile", 4)
     assert bag(tiles) == bag(rows.selectExpr("*", "ntile(4) OVER (ORDER BY value, id)"))
 
 
@@ -57,7 +57,7 @@ def test_cuts_from_unrelated_rows_change_no_result(spark, skewed):
 
 
 def test_no_slice_is_large_although_one_value_and_null_are(skewed):
-    sliced = SlicedOrder.fit(skewed, "value", "id", slices=32, fraction=1.0).sliced(skewed)
+    sliced = SlicedOrder.fit(skewed, "value", "id", slices=32).sliced(skewed)
     assert sliced.groupBy("_band", "_part").count().agg({"count": "max"}).first()[0] <= 2 * ROWS / 32
 
 

@@ -61,6 +61,19 @@ def test_any_order_and_a_stop_in_mid_delivery_give_the_batch_result(spark, odd_f
     assert_matches_sql(plain(job.result()), sql_definition(name), odd_folder)
 
 
+def test_a_running_stream_takes_files_as_they_land(tables, warehouse, inbox):
+    job = StayStream(warehouse)
+    job.feed.land(tables(movie_raw=[raw(1, 1, at(1))]).movie_raw(), inbox)
+    query = job.start(inbox, processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        job.feed.land(tables(movie_raw=[raw(2, 1, at(2))]).movie_raw(), inbox)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(job.result()) == [(1, at(1), at(2), 2)]
+
+
 def test_a_stopped_backfill_goes_on_without_counting_rows_twice(spark, odd_folder, warehouse):
     history = TableFolder(spark, odd_folder).movie_raw()
     with stopped_at(STAY, after_writing=True):

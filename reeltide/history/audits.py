@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from reeltide.functions import json_values
 from reeltide.functions.dates import whole_seconds
 from reeltide.history.genre_lists import list_entries, newest_list
-from reeltide.history.offers import offer_genres, offer_links, offer_movies
+from reeltide.history.offers import movie_verdicts, offer_genres, offer_links
 from reeltide.history.payloads import PAYLOAD_FIELDS, is_missing
 from reeltide.history.readings import MOVIE_DAY, all_payloads, daily_snapshots, dated, newest
 from reeltide.operators.constraints import orphaned_keys
 from reeltide.operators.merging import union_all
 from reeltide.operators.ordering import SlicedOrder
-from reeltide.operators.reuse import checkpointed, spread
+from reeltide.operators.reuse import spread
 from reeltide.schemas import MEASURES
 from reeltide.sources.folder import Star
 
@@ -77,10 +77,7 @@ def repeated_readings(movie_raw: DataFrame) -> DataFrame:
 
 def missing_parents(movie_raw: DataFrame, genre_raw: DataFrame, stored: Star) -> DataFrame:
     """The movies and genres that stored or incoming links and facts would lack after a refresh."""
-    offered = offer_movies(movie_raw)
-    offered = offered.with_rows(
-        checkpointed(offered.rows.select("movie_id", "genre_ids", "raw_id", "pulled_at", "reasons"))
-    )
+    offered = movie_verdicts(movie_raw)
     movies = offered.keys_afterwards(stored.movies)
     genres = offer_genres(genre_raw).keys_afterwards(stored.genres)
     links = stored.links.unionByName(offer_links(offered).accepted())

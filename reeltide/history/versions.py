@@ -9,8 +9,8 @@ from reeltide.functions.dates import week_start
 from reeltide.functions.numbers import rounded_mean
 from reeltide.history.genre_lists import with_name_of_the_day
 from reeltide.history.payloads import parse_payloads, per_genre
-from reeltide.history.readings import all_payloads, daily_readings, dated, newest
-from reeltide.operators.reuse import checkpointed
+from reeltide.history.readings import all_payloads, daily_readings, dated, newest, newest_payloads
+from reeltide.operators.reuse import broadcast_if_small, checkpointed
 from reeltide.schemas import ATTRIBUTES
 
 
@@ -48,21 +48,21 @@ def replay_genre_links(movie_raw: DataFrame) -> DataFrame:
 
 
 def stale_genre_links(movie_raw: DataFrame, links: DataFrame, genres: DataFrame) -> DataFrame:
-    """Stored links that the movie's newest payload no longer lists. A refresh never removes them."""
-    listings = all_payloads(movie_raw, ["genre_ids"])
-    movie_set = ["movie_id", "genre_ids"]
-    genre_sets = checkpointed(newest(listings.select(*movie_set, "pulled_at", "raw_id"), movie_set))
+    """Stored links that the movie's newest payload no longer lists. A refresh never removes them.
+
+    Older payloads are parsed only for the few movies that have such a link.
+    """
+    link = ["movie_id", "genre_id"]
+    judged = links.join(newest_payloads(movie_raw, ["genre_ids"]), "movie_id")
+    stale = checkpointed(judged.where("NOT array_contains(genre_ids, genre_id)").select(link))
+    their_rows = movie_raw.join(broadcast_if_small(stale.select("movie_id")), "movie_id", "left_semi")
     last_listed = (
-        genre_sets.selectExpr("movie_id", "explode(genre_ids) AS genre_id", "pulled_at")
-        .groupBy("movie_id", "genre_id")
-        .agg(F.expr("max(pulled_at) AS last_listed_at"))
+        per_genre(all_payloads(their_rows, ["genre_ids"])).groupBy(link).agg(F.expr("max(pulled_at) AS last_listed_at"))
     )
     return (
-        links.join(newest(genre_sets, ["movie_id"]), "movie_id")
-        .where("NOT array_contains(genre_ids, genre_id)")
-        .join(last_listed, ["movie_id", "genre_id"], "left")
+        stale.join(last_listed, link, "left")
         .join(genres, "genre_id", "left")
-        .select("movie_id", "genre_id", "genre_name", "last_listed_at")
+        .select(*link, "genre_name", "last_listed_at")
     )
 
 

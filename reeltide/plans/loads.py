@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.history import genre_lists, responses
-from reeltide.history.offers import Offer, offer_facts, offer_genres, offer_links, offer_movies
+from reeltide.history.offers import Offer, movie_verdicts, offer_facts, offer_genres, offer_links, offer_movies
 from reeltide.operators.merging import with_outcome
 from reeltide.plans.support import plain, working_copy
 from reeltide.reports.charts import newest_chart
@@ -86,7 +86,7 @@ def upsert_movies(spark: SparkSession, folder: str) -> DataFrame:
 def insert_movie_genres(spark: SparkSession, folder: str) -> DataFrame:
     """The links after adding those of the newest payloads; old links always stay."""
     tables = TableFolder(spark, folder)
-    movies, genres = offer_movies(tables.movie_raw()), offer_genres(tables.genre_raw())
+    movies, genres = movie_verdicts(tables.movie_raw()), offer_genres(tables.genre_raw())
     links = offer_links(movies).requiring(genres, tables.genres()).requiring(movies, tables.movies())
     return _merged(tables, links).selectExpr("movie_id", "genre_id", "outcome = 'inserted' AS is_new")
 

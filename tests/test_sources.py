@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -93,3 +94,13 @@ def test_a_cluster_must_name_its_checkpoint_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(
+    ("master", "conf", "expected"),
+    [("yarn", {CHECKPOINT_SETTING: "hdfs:///shared"}, "hdfs:///shared"), ("local[2]", {}, tempfile.gettempdir())],
+)
+def test_a_temporary_folder_is_used_only_by_a_local_session_without_one(master, conf, expected):
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf=conf)).startswith(expected)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +32,20 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file, and fail if it exists."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Provide a function that writes rows to shared storage and reads them back.

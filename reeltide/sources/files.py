@@ -29,6 +29,12 @@ def make_folder(spark: SparkSession, location: str) -> str:
     """Create the folder and its parents unless they exist, and return its fully qualified path."""
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
+    return qualified(spark, location)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and from its root, so that it means the same on every machine."""
+    file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 

@@ -1,0 +1,121 @@
+"""How the corpus operators run: durable intermediate tables, joins on hot keys, and Arrow tasks."""
+
+from __future__ import annotations
+
+import io
+import weakref
+import zipfile
+from collections.abc import Callable, Iterator, Sequence
+from importlib import resources
+from importlib.resources.abc import Traversable
+
+import pyarrow as pa
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltide.session import new_work_folder, shuffle_partitions
+from reeltide.sources.files import write_bytes
+
+Batches = Iterator[pa.RecordBatch]
+
+# A table is broadcast only if it proves to hold no more fixed-width values than this: 8 MB of them.
+MAX_BROADCAST_VALUES = 1_000_000
+# A join key is split into about one part for this many rows.
+ROWS_PER_SALT = 1_000
+
+_LIBRARY = __name__.partition(".")[0]
+_supplied_contexts: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared checkpoint folder and read them back, so they outlive any executor."""
+    spark = rows.sparkSession
+    path = new_work_folder(spark)
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def is_small(table: DataFrame, values_per_row: Column | None = None) -> bool:
+    """Measure whether a written table may be broadcast. Give `values_per_row` if it has arrays or texts."""
+    weight = F.lit(len(table.columns)) if values_per_row is None else values_per_row
+    return (table.agg(F.sum(weight)).first()[0] or 0) <= MAX_BROADCAST_VALUES
+
+
+def hint_if_small(table: DataFrame, values_per_row: Column | None = None) -> DataFrame:
+    """The written table, marked for broadcast if it proves small enough."""
+    return F.broadcast(table) if is_small(table, values_per_row) else table
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", values_per_row: Column | None = None
+) -> DataFrame:
+    """Join rows, of which any share may have the same key, to a written table with one row per key."""
+    if is_small(table, values_per_row):
+        return rows.join(F.broadcast(table), list(key), how)
+    return salted_join(rows, table, key, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that spreads the most frequent keys of `rows` over many tasks.
+
+    With P shuffle partitions, only the P most frequent keys can hold more than a fair share of the
+    rows, so no more than P keys are ever gathered and broadcast. `rows` is read twice.
+    """
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    key_hash = F.xxhash64(*key)
+    frequent = rows.groupBy(key_hash).count().where(F.col("count") > ROWS_PER_SALT)
+    hottest = frequent.orderBy(F.desc("count")).take(partitions)
+    if not hottest:
+        return rows.join(table, list(key), how)
+    parts = pa.table(
+        {
+            "_hot_key": [hashed for hashed, _ in hottest],
+            "_parts": [min(count // ROWS_PER_SALT + 1, partitions) for _, count in hottest],
+        }
+    )
+    hot = F.broadcast(spark.createDataFrame(parts))
+    part_count = F.coalesce("_parts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key_hash == F.col("_hot_key"), "left").select(*side.columns, salt.alias("_salt"))
+
+    dealt = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), part_count))
+    copied = with_salt(table, F.explode(F.sequence(F.lit(0), part_count - 1)))
+    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` for a function that uses this library."""
+    _supply_library(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """`applyInArrow` for a function that uses this library. The caller keeps the groups small."""
+    _supply_library(rows.sparkSession)
+    return rows.groupBy(key).applyInArrow(function, schema)
+
+
+def _supply_library(spark: SparkSession) -> None:
+    """Send the library's source to the executors once, so that they need not have it installed."""
+    context = spark.sparkContext
+    if context in _supplied_contexts:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, source in _sources(resources.files(_LIBRARY), _LIBRARY):
+            archive.writestr(name, source)
+    path = f"{new_work_folder(spark)}-{_LIBRARY}.zip"
+    write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
+    _supplied_contexts.add(context)
+
+
+def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()

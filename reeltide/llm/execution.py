@@ -14,15 +14,14 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltide.session import new_work_folder, shuffle_partitions
+from reeltide.operators.joining import salted_join
+from reeltide.session import new_work_folder
 from reeltide.sources.files import write_bytes
 
 Batches = Iterator[pa.RecordBatch]
 
 # A table is broadcast only if it proves to hold no more fixed-width values than this: 8 MB of them.
 MAX_BROADCAST_VALUES = 1_000_000
-# A join key is split into about one part for this many rows.
-ROWS_PER_SALT = 1_000
 
 _LIBRARY = __name__.partition(".")[0]
 _supplied_contexts: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -56,36 +55,6 @@ def look_up(
     return salted_join(rows, table, key, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join that spreads the most frequent keys of `rows` over many tasks.
-
-    With P shuffle partitions, only the P most frequent keys can hold more than a fair share of the
-    rows, so no more than P keys are ever gathered and broadcast. `rows` is read twice.
-    """
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
-    key_hash = F.xxhash64(*key)
-    frequent = rows.groupBy(key_hash).count().where(F.col("count") > ROWS_PER_SALT)
-    hottest = frequent.orderBy(F.desc("count")).take(partitions)
-    if not hottest:
-        return rows.join(table, list(key), how)
-    parts = pa.table(
-        {
-            "_hot_key": [hashed for hashed, _ in hottest],
-            "_parts": [min(count // ROWS_PER_SALT + 1, partitions) for _, count in hottest],
-        }
-    )
-    hot = F.broadcast(spark.createDataFrame(parts))
-    part_count = F.coalesce("_parts", F.lit(1))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, key_hash == F.col("_hot_key"), "left").select(*side.columns, salt.alias("_salt"))
-
-    dealt = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), part_count))
-    copied = with_salt(table, F.explode(F.sequence(F.lit(0), part_count - 1)))
-    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
-
-
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function that uses this library."""
     _supply_library(rows.sparkSession)

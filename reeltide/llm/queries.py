@@ -10,13 +10,19 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltide.llm.decontamination import find_contamination
+from reeltide.llm.jaccard import similarity_components
+from reeltide.llm.language_id import identify_languages, page_evidence
+from reeltide.llm.language_model import LanguageModel
 from reeltide.llm.license_templates import FAMILY_PHRASES
 from reeltide.llm.licenses import scan_licenses
 from reeltide.llm.line_dedup import drop_repeated_lines
 from reeltide.llm.packing import cut_documents, pack_pieces
 from reeltide.llm.pii import RULE_KINDS, find_personal_data
+from reeltide.llm.shingle_sets import Similarity
 from reeltide.llm.token_store import read_token_store, write_token_store
 from reeltide.llm.tokenizing import Vocabulary
+from reeltide.llm.vector_search import build_index, search, to_integers
 from reeltide.operators.reuse import spread
 from reeltide.session import new_work_folder
 
@@ -36,6 +42,24 @@ def packing_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.load("word_bpe_49k.json", end_id=1, folder=tokenizer_dir)
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item of whose five-word shingles it holds 80 percent."""
+    return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document and every web page, by a model of the documents' labels.
+
+    A row has either a `doc_id` or a `page_id`. Pages bring markup and an address as evidence, and
+    documents their source in place of a host.
+    """
+    docs = read_table(spark, folder, "documents")
+    evidence = docs.select("doc_id", "text", F.col("source").alias("host")).unionByName(
+        page_evidence(read_table(spark, folder, "pages")), allowMissingColumns=True
+    )
+    return identify_languages(evidence, LanguageModel.fit(docs), ids=("doc_id", "page_id"))
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many finds each fixed rule made, a digest of those, and all spans, learned ones too."""
 
@@ -53,6 +77,18 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of three-word shingles, and its group under links of 90 percent similarity."""
+    return similarity_components(read_table(spark, folder, "documents"), Similarity(width=3, percent=90))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others with the highest integer inner product."""
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", to_integers(F.col("embedding"), scale=64).alias("vector"))
+    return search(build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its lines, how many it loses for standing in ten documents, and a digest of the rest."""
     cleaned = drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, StringIndexer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,11 @@ from reeltide.operators.reuse import checkpointed
 # One linked movie in this many is kept out of training, so that the suggestions can be judged.
 HOLD_OUT_EVERY = 5
 
+# Words are counted in this many hash slots, so that every word counts and no vocabulary is gathered.
+WORD_SLOTS = 1 << 16
+# Added to each slot's count. It is small because a genre leaves most slots empty.
+SMOOTHING = 0.05
+
 # The lower-cased words of the whole overview. The empty word keeps wordless overviews learnable.
 _WORDS = r"array_append(regexp_extract_all(lower(overview), r'[\p{L}\p{M}\p{N}]+', 0), '')"
 
@@ -38,11 +44,16 @@ def suggest_genres(movies: DataFrame, links: DataFrame) -> DataFrame:
     if train.isEmpty():
         return to_score.selectExpr("movie_id", "is_held_out", "bigint(NULL) AS suggested_genre_id")
 
-    counter = CountVectorizer(inputCol="words", outputCol="features").fit(train)
+    counter = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS)
     examples = counter.transform(train).selectExpr("features", "explode(genre_ids) AS genre_id")
     labeller = StringIndexer(inputCol="genre_id", outputCol="label").fit(examples)
-    model = NaiveBayes().fit(labeller.transform(examples))
+    model = NaiveBayes(smoothing=SMOOTHING).fit(labeller.transform(examples))
+
+    # A word that training never saw says nothing, but would count for the genre with the fewest words.
+    (highest_counts,) = examples.select(Summarizer.max(F.col("features"))).first()
+    seen_only = ElementwiseProduct(scalingVec=highest_counts.toArray().clip(max=1), inputCol="all", outputCol="features")
+    counted = counter.transform(to_score).withColumnRenamed("features", "all")
 
     suggested = f"{literal_array(labeller.labels, 'bigint')}[int(prediction)]"
-    scored = model.transform(counter.transform(to_score))
+    scored = model.transform(seen_only.transform(counted))
     return scored.selectExpr("movie_id", "is_held_out", f"{suggested} AS suggested_genre_id")

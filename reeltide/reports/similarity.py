@@ -4,11 +4,12 @@ No step compares all movies, or all genre sets, that share a genre:
 
 1. Movies with the same genres have the same neighbours, so the search runs once per distinct set,
    and only the few most popular movies of a set can be anybody's neighbour.
-2. Those movies are indexed under every subset of their genres, and each subset keeps its few most
-   popular movies per set size. A movie that is pushed out of the entry for exactly the genres it
-   shares with a set is pushed out by more popular ones that are at least as similar to that set,
-   so looking up a set's own subsets finds all its true neighbours.
-3. The rare sets with too many subsets to list are compared genre by genre instead.
+2. Those movies wait under subsets of their genres, which grow by one genre per step, in id order.
+   Each subset offers its few most popular movies per set size to the sets that contain it, and only
+   the others move on. A movie that is still not offered under exactly the genres it shares with a set
+   has lost to more popular ones that are at least as similar to that set.
+3. A set follows a subset only while the genres left to add could still match its worst neighbour so
+   far, and the search ends when no movie waits where a set is looking.
 """
 
 from __future__ import annotations
@@ -16,80 +17,88 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.operators.merging import union_all
+from reeltide.operators.joining import salted_join
+from reeltide.operators.merging import absent_from
 from reeltide.operators.picking import top_k
 from reeltide.operators.reuse import broadcast_if_small, checkpointed
 from reeltide.reports.star import last_facts
 
-MAX_INDEXED_GENRES = 10
-
 _POPULAR_FIRST = "popularity DESC NULLS LAST, similar_id"
-_SUBSETS = (
-    "transform(sequence(1, shiftleft(1, size({0})) - 1), mask -> filter({0}, (_, i) -> bit_get(mask, i) = 1))"
-)
+_BEST_FIRST = f"similarity DESC, {_POPULAR_FIRST}"
 
 
-def similar_movies(
-    links: DataFrame, facts: DataFrame, size: int = 5, max_indexed_genres: int = MAX_INDEXED_GENRES
-) -> DataFrame:
+def similar_movies(links: DataFrame, facts: DataFrame, size: int = 5) -> DataFrame:
     """For every linked movie, the `size` most similar others; the more popular wins a tie."""
     # A set's list has a spare place, since each movie leaves itself out of it.
     places = size + 1
-    movie_sets = links.groupBy("movie_id").agg(F.expr("sort_array(collect_set(genre_id)) AS genres"))
+    movie_sets = checkpointed(links.groupBy("movie_id").agg(F.expr("sort_array(collect_set(genre_id)) AS genres")))
     movies = movie_sets.join(last_facts(facts), "movie_id", "left").selectExpr(
-        "movie_id AS similar_id", "genres AS similar_genres", "popularity"
-    )
-    contenders = checkpointed(top_k(movies, places, _POPULAR_FIRST, ["similar_genres"], "place_in_set"))
-    sets = contenders.where("place_in_set = 1").selectExpr("similar_id AS set_id", "similar_genres AS genres")
-
-    is_small = f"size(genres) <= {max_indexed_genres}"
-    is_indexed = f"size(similar_genres) <= {max_indexed_genres}"
-    candidates = union_all(
-        [
-            _by_subset(sets.where(is_small), contenders.where(is_indexed), places),
-            _by_genre(sets.where(is_small), contenders.where(f"NOT {is_indexed}")),
-            _by_genre(sets.where(f"NOT {is_small}"), contenders),
-        ]
+        "movie_id AS similar_id", "genres AS similar_genres", "size(genres) AS similar_size", "popularity"
     )
+    contenders = checkpointed(top_k(movies, places, _POPULAR_FIRST, ["similar_genres"], "place"))
+    sets = contenders.where("place = 1").selectExpr("similar_id AS set_id", "similar_genres AS genres")
+
     neighbours = (
-        top_k(candidates, places, f"similarity DESC, {_POPULAR_FIRST}", ["set_id"], "place")
+        _nearest(sets, contenders.drop("place"), places)
         .groupBy("set_id")
         .agg(F.expr("sort_array(collect_list(struct(place, similar_id, similarity))) AS nearest"))
         .join(sets, "set_id")
     )
     others = f"slice(filter(nearest, other -> other.similar_id <> movie_id), 1, {size})"
     return (
-        movie_sets.join(broadcast_if_small(neighbours, max_rows=100_000), "genres")
+        salted_join(movie_sets, neighbours, ["genres"])
         .selectExpr("movie_id", f"posexplode({others}) AS (position, other)")
         .selectExpr("movie_id", "position + 1 AS list_position", "other.similar_id", "other.similarity")
     )
 
 
-def _by_subset(sets: DataFrame, contenders: DataFrame, places: int) -> DataFrame:
-    entries = contenders.selectExpr(
-        "*", "size(similar_genres) AS similar_size", f"explode({_SUBSETS.format('similar_genres')}) AS shared"
+def _nearest(sets: DataFrame, contenders: DataFrame, places: int) -> DataFrame:
+    """The best contenders of each set, numbered by `place`."""
+    start = F.expr("cast(array() AS array<bigint>)")
+    seekers = _grown(sets.withColumn("shared", start), "genres")
+    waiting = _grown(contenders.withColumn("shared", start), "similar_genres")
+    best = None
+    while True:
+        offered = broadcast_if_small(top_k(waiting, places, _POPULAR_FIRST, ["shared", "similar_size"], "place"))
+        found = _meetings(seekers, offered)
+        found = found if best is None else found.unionByName(best.drop("place"))
+        best = checkpointed(top_k(found, places, _BEST_FIRST, ["set_id"], "place"))
+
+        waiting = absent_from(waiting, offered, ["shared", "similar_id"])
+        seekers = checkpointed(_hopeful(seekers, waiting, best.where(f"place = {places}")))
+        if seekers.isEmpty():
+            return best
+        sought = broadcast_if_small(seekers.select("shared").distinct())
+        waiting = checkpointed(_grown(waiting, "similar_genres").join(sought, "shared", "left_semi"))
+
+
+def _grown(rows: DataFrame, genres: str) -> DataFrame:
+    """One row for each way to extend `shared` by a later one of the row's genres."""
+    later = f"filter({genres}, genre -> coalesce(genre > array_max(shared), true))"
+    return rows.selectExpr("*", f"explode({later}) AS genre").selectExpr(
+        "* EXCEPT (shared, genre)", "array_append(shared, genre) AS shared"
     )
-    index = top_k(entries, places, _POPULAR_FIRST, ["shared", "similar_size"], "place_in_entry")
+
+
+def _meetings(seekers: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each pair once: under the subset with which the genres that both have begin."""
     return (
-        sets.selectExpr("*", f"explode({_SUBSETS.format('genres')}) AS shared")
-        .join(index, "shared")
-        .where("size(array_intersect(genres, similar_genres)) = size(shared)")
+        seekers.join(offered, "shared")
+        .selectExpr("*", "array_intersect(genres, similar_genres) AS common")
+        .where("slice(common, 1, size(shared)) = shared")
         .selectExpr(
             "set_id",
             "similar_id",
             "popularity",
-            "size(shared) / (size(genres) + similar_size - size(shared)) AS similarity",
+            "size(common) / (size(genres) + similar_size - size(common)) AS similarity",
         )
     )
 
 
-def _by_genre(sets: DataFrame, contenders: DataFrame) -> DataFrame:
-    postings = contenders.selectExpr(
-        "similar_id", "popularity", "size(similar_genres) AS similar_size", "explode(similar_genres) AS genre_id"
-    )
-    return (
-        sets.selectExpr("set_id", "size(genres) AS set_size", "explode(genres) AS genre_id")
-        .join(postings, "genre_id")
-        .groupBy("set_id", "similar_id", "popularity")
-        .agg(F.expr("count(*) / (max(set_size + similar_size) - count(*)) AS similarity"))
-    )
+def _hopeful(seekers: DataFrame, waiting: DataFrame, worst: DataFrame) -> DataFrame:
+    """The seekers' next subsets under which a waiting movie could still match their `worst` neighbour."""
+    smallest = broadcast_if_small(waiting.groupBy("shared").agg(F.expr("min(similar_size) AS smallest")))
+    informed = seekers.join(smallest, "shared").join(worst.select("set_id", "similarity"), "set_id", "left")
+    overlap = "(size(shared) + size(genres) - array_position(genres, array_max(shared)))"
+    at_best = f"{overlap} / (size(genres) + greatest(smallest - {overlap}, 0))"
+    return _grown(informed, "genres").where(f"{at_best} >= coalesce(similarity, 0)").select(seekers.columns)

@@ -52,10 +52,14 @@ class SlicedOrder:
         within: Sequence[str] = (),
         descending: bool = False,
         slices: int | None = None,
+        row_count: int | None = None,
     ) -> SlicedOrder:
-        """Estimate the cuts from the rows to order, or from cheaper ones spread like them."""
+        """Estimate the cuts from the rows to order, or from cheaper ones spread like them.
+
+        A caller that knows their `row_count` saves a pass by giving it.
+        """
         slices = slices or min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-        fraction = min(1.0, SAMPLE_PER_SLICE * slices / max(rows.count(), 1))
+        fraction = min(1.0, SAMPLE_PER_SLICE * slices / max(rows.count() if row_count is None else row_count, 1))
         columns = (value, tie_break)
         estimates = [f"cast({even_quantiles(column, slices)} AS array<string>)" for column in columns]
         quantiles = rows.sample(fraction, seed=1).selectExpr(estimates).first()

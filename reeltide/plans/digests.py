@@ -43,6 +43,14 @@ def digest_outbox(spark: SparkSession, folder: str, channel: digest.Channel = di
     return warehouse.read(OUTBOX).drop("caption")
 
 
+def escaped_digest(spark: SparkSession, folder: str, leaders: int = 5, movers: int = 3) -> DataFrame:
+    """Every date's message as valid HTML with correctly signed moves, put into an outbox."""
+    tables = TableFolder(spark, folder)
+    warehouse = working_copy(tables)
+    fill_outbox(warehouse, tables.star(), digest.Channel(layout=digest.Layout(leaders, movers, escaped=True)))
+    return warehouse.read(OUTBOX).selectExpr("snapshot_date", "caption", "message_kind = 'photo' AS with_photo")
+
+
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The eight standing reports written to folders, and the size of each."""
     published = publish(TableFolder(spark, folder).star(), new_work_folder(spark))

@@ -9,6 +9,7 @@ from random import Random
 import pytest
 
 from reeltide.plans import reports
+from reeltide.reports import charts
 from reeltide.reports.similarity import similar_movies
 from tests.builders import day, fact, movie, write_tables
 from tests.compare import bag
@@ -125,10 +126,29 @@ def test_large_reports_are_sorted(spark, sample_folder, report, key):
     assert rows and all(key(first) <= key(second) for first, second in pairwise(rows))
 
 
-@pytest.mark.parametrize("max_indexed_genres", [0, 3, 10])
-def test_similar_movies_equal_a_comparison_of_all_pairs(tables, max_indexed_genres):
+def test_movers_rank_only_the_days_on_which_they_were_last_seen(tables, monkeypatch):
+    ranked_days = set()
+
+    def recording(readings, **options):
+        ranked_days.update(row.snapshot_date for row in readings.collect())
+        return with_daily_rank(readings, **options)
+
+    with_daily_rank = charts.with_daily_rank
+    monkeypatch.setattr(charts, "with_daily_rank", recording)
+    facts = [fact(1, 2, 1), fact(1, 400, 9), *(fact(2, number, 5) for number in (1, 2, 3, 398, 399, 400))]
+    folder = tables(movie=[movie(1), movie(2)], movie_daily_stat=facts)
+    movers = charts.biggest_movers(folder.facts(), folder.movies())
+    assert bag(movers.select("movie_id", "rank_change")) == [(1, 1), (2, -1)]
+    assert ranked_days == {day(2), day(399), day(400)}
+
+    charts.newest_chart(folder.facts(), folder.movies())
+    assert len(ranked_days) == 3
+
+
+@pytest.mark.parametrize(("genres", "sizes"), [(12, range(1, 8)), (22, [11]), (60, [1, 2, 3, 3, 3, 40])])
+def test_similar_movies_equal_a_comparison_of_all_pairs(tables, genres, sizes):
     random = Random(3)
-    sets = {m: {1, 2} if m % 3 == 0 else set(random.sample(range(12), random.randint(1, 7))) for m in range(240)}
+    sets = {m: {1, 2} if m % 3 == 0 else set(random.sample(range(genres), random.choice(sizes))) for m in range(240)}
     sets[999] = {99}
     popularity = {m: random.choice([None, 1, 2, 3, 4]) for m in sets}
     folder = tables(
@@ -141,5 +161,5 @@ def test_similar_movies_equal_a_comparison_of_all_pairs(tables, max_indexed_genr
         similarity = {o: len(own & other) / len(own | other) for o, other in sets.items() if o != m and own & other}
         nearest = sorted(similarity, key=lambda o: (-similarity[o], -(popularity[o] or 0), o))[:5]
         expected += [(m, place, o, similarity[o]) for place, o in enumerate(nearest, 1)]
-    found = similar_movies(folder.links(), folder.facts(), max_indexed_genres=max_indexed_genres)
+    found = similar_movies(folder.links(), folder.facts())
     assert sorted(bag(found)) == expected

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 
@@ -10,7 +11,8 @@ class Table:
     """A table's columns and constraints.
 
     Parquet enforces none of the constraints. The loaders keep them, and
-    `reeltide.operators.constraints` verifies them.
+    `reeltide.operators.constraints` verifies them. On storage, a table is divided by its `partition`
+    column or into `buckets` by the first column of its key, so that a change rewrites only its part.
     """
 
     name: str
@@ -19,6 +21,7 @@ class Table:
     required: tuple[str, ...] = ()
     parents: tuple[Table, ...] = ()
     partition: str | None = None
+    buckets: int | None = None
     layer: str | None = None
 
     @property
@@ -32,6 +35,9 @@ class Table:
 
 SCORE = "decimal(18,6)"
 
+# Tables with a few rows per movie have this many buckets. It is part of a warehouse's layout.
+MOVIE_BUCKETS = 16
+
 # What a movie is, and how it is doing on a given day.
 ATTRIBUTES = {
     "title": "string",
@@ -97,6 +103,7 @@ MOVIE = Table(
     {"movie_id": "bigint", **ATTRIBUTES},
     key=("movie_id",),
     required=("title",),
+    buckets=MOVIE_BUCKETS,
     layer="silver",
 )
 
@@ -105,6 +112,7 @@ MOVIE_GENRE = Table(
     {"movie_id": "bigint", "genre_id": "bigint"},
     key=("movie_id", "genre_id"),
     parents=(MOVIE, GENRE),
+    buckets=MOVIE_BUCKETS,
     layer="silver",
 )
 
@@ -119,3 +127,8 @@ MOVIE_DAILY_STAT = Table(
 
 BRONZE = (MOVIE_RAW, GENRE_RAW)
 SILVER = (GENRE, MOVIE, MOVIE_GENRE, MOVIE_DAILY_STAT)
+
+
+def movie_table(promoted_keys: Iterable[str]) -> Table:
+    """The movie table with a text column for each payload key that has been promoted to one."""
+    return MOVIE.extended(dict.fromkeys(promoted_keys, "string"))

@@ -15,14 +15,26 @@ Stage = Callable[[DataFrame], DataFrame]
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches the path or glob."""
+    return count_matching(spark, pattern) > 0
+
+
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match the glob."""
     file_system, path = _resolve(spark, pattern)
-    return bool(file_system.globStatus(path))
+    return len(file_system.globStatus(path) or [])
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last path segment of everything that matches the glob."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Everything that matches the glob."""
     file_system, path = _resolve(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(path) or []]
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    file_system, path = _resolve(spark, source)
+    if not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"{source} could not be renamed to {target}")
 
 
 def make_folder(spark: SparkSession, location: str) -> str:
@@ -38,10 +50,10 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
-    """Create a small file, and fail if it exists."""
+def write_bytes(spark: SparkSession, location: str, content: bytes, *, replace: bool = False) -> None:
+    """Write a small file. Without `replace`, fail if it exists."""
     file_system, path = _resolve(spark, location)
-    with closing(file_system.create(path, False)) as stream:
+    with closing(file_system.create(path, replace)) as stream:
         stream.write(content)
 
 
@@ -74,5 +86,5 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

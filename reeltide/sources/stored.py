@@ -1,30 +1,39 @@
 """A Parquet table that jobs append to and merge into.
 
-Merges use Spark's dynamic partition overwrite: new files are written aside and swapped in when the
+Rewrites use Spark's dynamic partition overwrite: new files are written aside and swapped in when the
 job commits. A job may therefore read the partitions it replaces, tasks can be retried, and a failed
 job leaves the table as it was. A table has one writer at a time.
+
+The swap itself takes two steps per partition. To notice a crash between them, a table records how
+many partitions it has; they may become empty, but never fewer.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.operators.merging import absent_from, upsert
 from reeltide.schemas import Table
-from reeltide.session import shuffle_partitions
-from reeltide.sources.files import exists, make_folder, matching_names
+from reeltide.session import run_together, shuffle_partitions
+from reeltide.sources import files
 
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
-# A table without a partition column lies in one partition, so that it is swapped in the same way.
+# Tables without a partition column get a hidden one: their buckets, or one value for all rows.
+BUCKET_COLUMN = "bucket"
 _SCOPE_COLUMN, _WHOLE_TABLE = "scope", "all"
 
 
+class DamagedTableError(OSError):
+    """A table has lost a partition, and reading on would pass the loss off as an absence of rows."""
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The files of `table` under `path`, known to the catalog as `catalog_name` if registered."""
@@ -36,15 +45,16 @@ class StoredTable:
 
     @property
     def location(self) -> str:
-        """The folder that holds exactly the table's own columns."""
-        return self.path if self.table.partition else f"{self.path}/{_SCOPE_COLUMN}={_WHOLE_TABLE}"
+        """The folder that readers of the table open."""
+        return self.path if self._is_divided else f"{self.path}/{_SCOPE_COLUMN}={_WHOLE_TABLE}"
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
+    def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those with the given partition values. An unwritten table is empty."""
+        self._ensure_whole()
         pattern = self.location
         if partitions is not None:
-            pattern += f"/{self.table.partition}={{{','.join(map(str, partitions))}}}"
-        if not exists(self.spark, pattern):
+            pattern += f"/{self._partition_column}={{{','.join(map(str, partitions))}}}"
+        if not files.exists(self.spark, pattern):
             return self.rows_of([]).limit(0)
         reader = self.spark.read.schema(self.table.ddl).option("basePath", self.location)
         return reader.parquet(pattern).selectExpr(*self.table.columns)
@@ -61,27 +71,32 @@ class StoredTable:
 
     def partitions(self) -> list[str]:
         """The stored partition values, from the folder names alone."""
-        folders = matching_names(self.spark, f"{self.path}/{self.table.partition}=*")
-        return [folder.partition("=")[2] for folder in folders]
+        self._ensure_whole()
+        return [folder.rpartition("=")[2] for folder in files.matching_paths(self.spark, self._folder("*"))]
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The partition values that the rows fall into, or None if the table is kept whole."""
-        if not self.table.partition:
-            return None
-        values = rows.select(self.table.partition).distinct()
-        return sorted(str(value) for (value,) in values.collect())
+        return self._partitions_of(rows) if self._is_divided else None
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
-        self._sync_catalog()
+        self._write(self._writer(rows).mode("append"))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table with rows that do not come from it."""
-        self._overwrite(rows, "static")
+        """Replace the whole table. Nothing old is lost before all new rows are written."""
+        self.rewrite(rows, self.partitions())
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into, each in one step."""
-        self._overwrite(rows, "dynamic")
+        self._write(self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic"))
+
+    def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Like `replace_partitions`, and then empty those of the given partitions that got no row."""
+        unfilled = set(partitions) - set(self._partitions_of(rows)) if partitions else set()
+        self.replace_partitions(rows)
+        if emptied := [folder for folder in map(self._folder, unfilled) if files.exists(self.spark, folder)]:
+            nothing = self.rows_of([]).drop(self._partition_column)
+            run_together(self.spark, [partial(nothing.write.parquet, folder, "overwrite") for folder in emptied])
+            self._sync_catalog()
 
     def merge(self, rows: DataFrame, combine: Combine, key: Sequence[str] | None = None) -> list[str] | None:
         """Rewrite the partitions that `rows` touch as `combine(stored, rows, key)`, and name them.
@@ -101,30 +116,89 @@ class StoredTable:
         """Append the rows whose key is not stored yet. No stored file is rewritten."""
         self.append(absent_from(rows, self.read(), self.table.key))
 
+    def remove(self, keys: DataFrame) -> None:
+        """Rewrite the partitions that `keys` fall into without the rows that equal any of them in its columns."""
+        if touched := self._partitions_of(keys):
+            self.rewrite(absent_from(self.read(touched if self._is_divided else None), keys, keys.columns), touched)
+
     def register(self) -> None:
-        """Declare the table in the catalog, unless it is there. Later writes keep the entry current."""
-        partitioning = f"PARTITIONED BY ({self.table.partition})" if self.table.partition else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({self.table.ddl})"
-            f" USING parquet {partitioning} LOCATION {{location}}",
-            location=make_folder(self.spark, self.location),
+        """Declare the table in the catalog, or add the columns that its entry lacks.
+
+        Later writes keep the entry current. A name that stands for another folder is an error.
+        """
+        sql, name = self.spark.sql, self.catalog_name
+        location = files.make_folder(self.spark, self.location)
+        partition = self.table.partition
+        layout = f"PARTITIONED BY ({partition})" if partition else "OPTIONS (recursiveFileLookup true)"
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self.table.ddl}) USING parquet {layout}"
+            " LOCATION {location} TBLPROPERTIES (folder = {location})",
+            location=location,
         )
+        if sql(f"SHOW TBLPROPERTIES {name} (folder)").first().value != location:
+            raise FileExistsError(f"{name} is registered for another folder than {location}")
+        registered = self.spark.table(name).columns
+        for column, data_type in self.table.columns.items():
+            if column not in registered:
+                sql(f"ALTER TABLE {name} ADD COLUMN {column} {data_type}")
         self._sync_catalog()
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
-        self._sync_catalog()
+    @property
+    def _is_divided(self) -> bool:
+        return self._partition_column != _SCOPE_COLUMN
+
+    @property
+    def _partition_column(self) -> str:
+        return self.table.partition or (BUCKET_COLUMN if self.table.buckets else _SCOPE_COLUMN)
+
+    @property
+    def _partition_value(self) -> Column:
+        if self.table.buckets:
+            return F.expr(f"pmod(xxhash64(bigint({self.table.key[0]})), {self.table.buckets})")
+        return F.col(self.table.partition) if self.table.partition else F.lit(_WHOLE_TABLE)
+
+    @property
+    def _count_file(self) -> str:
+        return f"{self.path}/_partition_count"
+
+    def _folder(self, value: str) -> str:
+        return f"{self.path}/{self._partition_column}={value}"
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return sorted(str(value) for (value,) in rows.select(self._partition_value).distinct().collect())
+
+    def _ensure_whole(self) -> None:
+        """Finish a swap that a crash has interrupted, or refuse the table if that is not possible."""
+        if not files.exists(self.spark, self._count_file):
+            return
+        expected = int(files.read_bytes(self.spark, self._count_file) or 0)
+        if files.count_matching(self.spark, self._folder("*")) >= expected:
+            return
+        for staged in files.matching_paths(self.spark, f"{self.path}/.spark-staging-*/{self._partition_column}=*"):
+            folder = self._folder(staged.rpartition("=")[2])
+            if not files.exists(self.spark, folder):
+                files.rename(self.spark, staged, folder)
+        if (found := files.count_matching(self.spark, self._folder("*"))) < expected:
+            raise DamagedTableError(f"{self.path} has {found} partitions, but {self._count_file} records {expected}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        columns, partition = self.table.columns, self.table.partition
+        columns, partition = self.table.columns, self._partition_column
         rows = rows.selectExpr(*(f"cast({name} AS {columns[name]}) AS {name}" for name in columns))
-        if not partition:
-            return rows.withColumn(_SCOPE_COLUMN, F.lit(_WHOLE_TABLE)).write.partitionBy(_SCOPE_COLUMN)
-        if columns[partition] == "date":
+        rows = rows.withColumn(partition, self._partition_value)
+        if self.table.buckets:
+            rows = rows.hint("rebalance", partition)
+        elif columns.get(partition) == "date":
             # Ranges give an ordinary day one file and share a very large day among tasks.
             rows = rows.repartitionByRange(shuffle_partitions(self.spark), partition, *self.table.key)
         return rows.write.partitionBy(partition)
 
+    def _write(self, writer: DataFrameWriter) -> None:
+        self._ensure_whole()
+        writer.parquet(self.path)
+        count = files.count_matching(self.spark, self._folder("*"))
+        files.write_bytes(self.spark, self._count_file, str(count).encode(), replace=True)
+        self._sync_catalog()
+
     def _sync_catalog(self) -> None:
         if self.catalog_name and self.spark.catalog.tableExists(self.catalog_name):
             if self.table.partition:

@@ -6,6 +6,7 @@ import json
 import math
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -40,6 +41,11 @@ def bag(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=repr)
 
 
+def data_files(folder: str) -> set[Path]:
+    """The files that Spark has written below a folder. A rewritten file has a new name."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     columns, expected = run_sql(sql, folder)
     assert result.columns == columns

@@ -11,12 +11,9 @@ from reeltide.session import CHECKPOINT_SETTING, new_work_folder, shared_folder
 from reeltide.sources.files import exists, staging
 from reeltide.sources.folder import TableFolder
 from reeltide.sources.inbox import ARCHIVE, RESPONSES, export_archive
+from reeltide.sources.stored import DamagedTableError
 from tests.builders import day, fact
-from tests.compare import bag
-
-
-def data_files(folder: str) -> set[Path]:
-    return set(Path(folder).rglob("part-*"))
+from tests.compare import bag, data_files
 
 
 def test_an_unwritten_table_is_empty_and_has_its_columns(warehouse):
@@ -45,14 +42,41 @@ def test_upsert_rewrites_only_the_touched_days(tables, warehouse):
     assert bag(TableFolder(warehouse.spark, warehouse.root).facts()) == bag(table.read())
 
 
-def test_a_merge_whose_tasks_fail_leaves_the_table_as_it_was(spark, tables, warehouse):
+@pytest.mark.parametrize("write", ["upsert", "overwrite"])
+def test_a_write_whose_tasks_fail_leaves_the_table_as_it_was(spark, tables, warehouse, write):
     warehouse.import_tables(tables(genre=[(1, "Heist")]), [GENRE])
     failing = spark.range(3).selectExpr("id AS genre_id", "string(raise_error('lost task')) AS genre_name")
     with pytest.raises(Exception, match="lost task"):
-        warehouse.table(GENRE).upsert(failing)
+        getattr(warehouse.table(GENRE), write)(failing)
     assert bag(warehouse.genres()) == [(1, "Heist")]
 
 
+def test_an_overwrite_empties_what_it_does_not_fill(tables, warehouse):
+    warehouse.import_tables(tables(genre=[(1, "Heist")], movie_daily_stat=[fact(1, 1)]), [GENRE, MOVIE_DAILY_STAT])
+    new = tables(movie_daily_stat=[fact(2, 2)])
+    for table in (GENRE, MOVIE_DAILY_STAT):
+        warehouse.table(table).overwrite(new.read(table))
+        assert bag(warehouse.read(table)) == bag(new.read(table))
+
+
+@pytest.mark.parametrize("table", [GENRE, MOVIE_DAILY_STAT], ids=lambda table: table.name)
+def test_a_partition_lost_in_mid_swap_is_restored_or_refused(tables, warehouse, tmp_path, table):
+    source = tables(genre=[(1, "Heist")], movie_daily_stat=[fact(1, 1), fact(1, 2)])
+    warehouse.import_tables(source, [table])
+    partition = next(Path(warehouse.path(table)).glob("*=*"))
+    # What Spark leaves if it dies after dropping the old partition and before renaming the new one.
+    staged = partition.parent / ".spark-staging-1" / partition.name
+    staged.parent.mkdir()
+    partition.rename(staged)
+    assert bag(warehouse.read(table)) == bag(source.read(table))
+
+    partition.rename(tmp_path / "elsewhere")
+    with pytest.raises(DamagedTableError):
+        warehouse.read(table)
+    with pytest.raises(DamagedTableError):
+        warehouse.table(table).append(source.read(table))
+
+
 def test_staged_rows_outlive_their_input_but_not_their_block(spark, tables, warehouse):
     warehouse.import_tables(tables(genre=[(1, "Heist")]), [GENRE])
     with staging(spark) as stage:

@@ -15,28 +15,20 @@ _STRICT_PARSER = (
 )
 _PLAIN_NUMERAL = r"r'^-?[0-9]+(\.[0-9]+)?\z'"
 _ISO_DATE = r"r'^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z'"
-_NUMERAL_BEYOND_DOUBLE = r"r'[0-9][0-9.]{16}'"
+_ENDS_IN_A_FRACTION = r"r'\.0*[1-9][0-9]*\z'"
+# Skips punctuation, strings and integers, up to and including the next numeral with a fraction or exponent.
+_NEXT_INEXACT_NUMERAL = r"""r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)([-+.0-9eE]++)'"""
 
 
-def parse_document(text: str, shape: str = "variant") -> str:
-    """A one-row generator of `text` read as `shape`: null unless it is exactly one JSON value.
-
-    Spark stops reading after the first value, so the text is enclosed in an object whose last key
-    proves that nothing trails it. Being a generator keeps the optimizer from copying the parse
-    into every filter above it.
-    """
-    enclosed = f"""concat('{{"document":', {text}, ',"closed":true}}')"""
-    schema = f"'document {shape}, closed boolean, corrupt string'"
-    return (
-        f"explode(transform(array(from_json({enclosed}, {schema}, {_STRICT_PARSER})),"
-        " parsed -> if(parsed.closed AND parsed.corrupt IS NULL, parsed.document, NULL)))"
-    )
+def parse_members(text: str) -> str:
+    """A one-row generator of a map from each key to its variant: null if `text` is no JSON object."""
+    return _parse(text, "map<string, variant>")
 
 
 def parse_object(text: str, keys: Iterable[str]) -> str:
     """A one-row generator of a struct with one variant per key: null if `text` is no JSON object."""
-    fields = ", ".join(f"{key}: variant" for key in keys)
-    return parse_document(text, f"struct<{fields}>")
+    fields = ", ".join(f"{key}: variant" for key in (*keys, "_sentinel"))
+    return _parse(text, f"struct<{fields}>")
 
 
 def is_present(value: str) -> str:
@@ -77,9 +69,11 @@ def as_decimal(value: str, data_type: str, *, allow_quoted: bool = False) -> str
 def as_whole(value: str, data_type: str = "bigint", *, allow_quoted: bool = False) -> str:
     """A number without a fraction that fits the integer type, however it is spelt."""
     exact = f"try_cast({value} AS decimal(38,19))"
+    # The cast rounds, so a tiny fraction has to show in the value's own digits or in its magnitude.
+    is_whole = f"cast({value} AS string) NOT RLIKE {_ENDS_IN_A_FRACTION} AND try_cast({value} AS double) % 1 = 0"
     return (
         f"CASE WHEN schema_of_variant({value}) = 'BIGINT' THEN try_cast({value} AS {data_type})"
-        f" WHEN {_is_number(value, allow_quoted)} AND {exact} % 1 = 0"
+        f" WHEN {_is_number(value, allow_quoted)} AND {is_whole}"
         f" THEN try_cast({exact} AS {data_type}) END"
     )
 
@@ -95,17 +89,34 @@ def as_id_set(value: str) -> str:
     return f"array_distinct(get(filter(array({ids}), ids -> forall(ids, id -> id IS NOT NULL)), 0))"
 
 
-def element_texts(document: str, key: str, elements: str) -> str:
-    """The JSON text of each object in a document's array; `elements` are the same as variants.
+def element_texts(document: str, key: str) -> str:
+    """The JSON text of each object in the array under `key`, with every numeral spelt as in the document.
 
-    Copying the tokens is several times cheaper than printing a variant and keeps the key order,
-    but it passes fractions through a double. The variant stands in where that changed a value.
+    Spark's copy would pass fractions through a double, so these travel through it as marked strings.
+    The mark holds the document's own hash, and so cannot occur in the document.
     """
-    copies = f"from_json({document}, '{key} array<string>').{key}"
-    faithful = "if(to_json(try_parse_json(copy)) = to_json(exact), copy, to_json(exact))"
+    mark = f"""'"numeral', xxhash64({document}), ':'"""
+    masked = f"""regexp_replace({document}, {_NEXT_INEXACT_NUMERAL}, concat('$1', {mark}, '$2"'))"""
+    unmasked = f"""regexp_replace(copy, concat({mark}, '([^"]++)"'), '$1')"""
+    return f"transform(from_json({masked}, '{key} array<string>').{key}, copy -> {unmasked})"
+
+
+def _parse(text: str, shape: str) -> str:
+    """A one-row generator of `text` read as `shape`: null unless it is exactly one JSON object.
+
+    Spark stops reading after the first value. So the text goes into an array, followed by a sentinel
+    that it cannot contain, and these have to be the only elements. Being a generator keeps the
+    optimizer from copying the parse into every filter above it.
+    """
+    sentinel = f"xxhash64({text})"
+    enclosed = f"""concat('{{"pair":[', {text}, ',{{"_sentinel":', {sentinel}, '}}]}}')"""
+    is_whole = (
+        "parsed.corrupt IS NULL AND array_size(parsed.pair) = 2"
+        f" AND try_cast(get(parsed.pair, 1)._sentinel AS bigint) = {sentinel}"
+    )
     return (
-        f"if({document} RLIKE {_NUMERAL_BEYOND_DOUBLE},"
-        f" zip_with({copies}, {elements}, (copy, exact) -> {faithful}), {copies})"
+        f"explode(transform(array(from_json({enclosed}, 'pair array<{shape}>, corrupt string', {_STRICT_PARSER})),"
+        f" parsed -> if({is_whole}, get(parsed.pair, 0), NULL)))"
     )
 
 

@@ -14,7 +14,7 @@ from reeltide.history.readings import MOVIE_DAY, all_payloads, daily_snapshots,
 from reeltide.operators.constraints import orphaned_keys
 from reeltide.operators.merging import union_all
 from reeltide.operators.ordering import SlicedOrder
-from reeltide.operators.reuse import spread
+from reeltide.operators.reuse import broadcast_if_small, checkpointed, spread
 from reeltide.schemas import MEASURES
 from reeltide.sources.folder import Star
 
@@ -52,27 +52,27 @@ def misfit_values(movie_raw: DataFrame) -> DataFrame:
 
 
 def repeated_readings(movie_raw: DataFrame) -> DataFrame:
-    """Movies listed several times in a day, and whether the last pull contradicts itself about them."""
-    pulls = (
-        dated(movie_raw)
-        .groupBy(*MOVIE_DAY, "pulled_at")
-        .agg(
-            F.expr("count(*) AS pull_rows"),
-            F.expr("max(raw_id) AS last_id"),
-            F.expr("min(raw_payload) <> max(raw_payload) AS disagrees"),
-        )
-    )
-    return (
+    """Movies listed several times in a day, and whether the last pull contradicts itself about them.
+
+    The counts need only keys and times. Payloads are compared only where a day's last pull has a tie.
+    """
+    pull = [*MOVIE_DAY, "pulled_at"]
+    pulls = dated(movie_raw).groupBy(pull).agg(F.expr("count(*) AS pull_rows"), F.expr("max(raw_id) AS last_id"))
+    repeated = checkpointed(
         pulls.groupBy(MOVIE_DAY)
         .agg(
             F.expr("sum(pull_rows) AS row_count"),
             F.expr("count(*) AS pull_count"),
             F.expr("max_by(pull_rows, pulled_at) AS tied_rows"),
             F.expr("max_by(last_id, pulled_at) AS winner_id"),
-            F.expr("max_by(disagrees, pulled_at) AS is_ambiguous"),
+            F.expr("max(pulled_at) AS pulled_at"),
         )
         .where("row_count > 1")
     )
+    ties = broadcast_if_small(repeated.where("tied_rows > 1").select(pull))
+    tied_payloads = dated(movie_raw).join(ties, pull, "left_semi").groupBy(MOVIE_DAY)
+    verdicts = tied_payloads.agg(F.expr("min(raw_payload) <> max(raw_payload) AS is_ambiguous"))
+    return repeated.drop("pulled_at").join(verdicts, MOVIE_DAY, "left").fillna(False, "is_ambiguous")
 
 
 def missing_parents(movie_raw: DataFrame, genre_raw: DataFrame, stored: Star) -> DataFrame:
@@ -126,7 +126,7 @@ def late_rows(movie_raw: DataFrame) -> DataFrame:
 
 def payload_key_profile(movie_raw: DataFrame) -> DataFrame:
     """Which top-level keys the payloads hold, with which JSON types, and from when until when."""
-    members = json_values.parse_document("raw_payload", "map<string, variant>")
+    members = json_values.parse_members("raw_payload")
     return (
         spread(movie_raw, F.col("id"))
         .selectExpr("pulled_at", f"{members} AS members")

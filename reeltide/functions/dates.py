@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+from itertools import groupby
+
 
 def iso_weekday(date: str) -> str:
     """1 for Monday to 7 for Sunday."""
@@ -32,3 +36,13 @@ def hour_start(timestamp: str) -> str:
     """The start of a zoneless timestamp's hour. `date_trunc` would go through the session's zone."""
     midnight = f"cast(cast({timestamp} AS date) AS timestamp_ntz)"
     return f"({midnight} + make_dt_interval(0, hour({timestamp})))"
+
+
+def falls_on(timestamp: str, days: Iterable[date]) -> str:
+    """Whether a time lies on one of the days, stated as ranges by which Parquet can skip the others."""
+    numbered = enumerate(sorted(days))
+    runs = ([day for _, day in run] for _, run in groupby(numbered, lambda pair: pair[1].toordinal() - pair[0]))
+    ranges = [
+        f"{timestamp} BETWEEN TIMESTAMP_NTZ '{run[0]}' AND TIMESTAMP_NTZ '{run[-1]} 23:59:59.999999'" for run in runs
+    ]
+    return f"({' OR '.join(ranges) or 'false'})"

@@ -29,6 +29,7 @@ def parse_payloads(rows: DataFrame, fields: Collection[str]) -> DataFrame:
     """Replace `raw_payload` with two columns per field, parsing the text once.
 
     `<field>` is the typed value, and `<field>_misfit` the JSON text of a value that does not fit.
+    A field that is none of `PAYLOAD_FIELDS` is read as text.
     """
     parsed = f"{json_values.parse_object('raw_payload', fields)} AS payload"
     return _typed(rows.selectExpr("* EXCEPT (raw_payload)", parsed), fields)
@@ -60,14 +61,15 @@ def misfits(fields: Collection[str]) -> str:
 
 
 def _typed(rows: DataFrame, fields: Collection[str]) -> DataFrame:
-    values = (f"{_READERS[PAYLOAD_FIELDS[field]](f'payload.{field}')} AS {field}" for field in fields)
+    readers = {field: _READERS[PAYLOAD_FIELDS.get(field, "string")] for field in fields}
+    values = (f"{read(f'payload.{field}')} AS {field}" for field, read in readers.items())
     return rows.selectExpr("*", *values).selectExpr("* EXCEPT (payload)", *map(_misfit, fields))
 
 
 def _misfit(field: str) -> str:
     value = f"payload.{field}"
     present = json_values.is_present(value)
-    if PAYLOAD_FIELDS[field] == "date":
+    if PAYLOAD_FIELDS.get(field) == "date":
         # The source writes an unknown date as the empty string.
         present += f" AND cast({value} AS string) <> ''"
     return f"if({field} IS NULL AND {present}, to_json({value}), NULL) AS {field}_misfit"

@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from reeltide.history import genre_lists, responses
 from reeltide.history.offers import Offer, movie_verdicts, offer_facts, offer_genres, offer_links, offer_movies
 from reeltide.operators.merging import with_outcome
+from reeltide.operators.reuse import checkpointed
 from reeltide.plans.support import plain, working_copy
 from reeltide.reports.charts import newest_chart
-from reeltide.reports.star import described_facts, movie_summaries
-from reeltide.schemas import BRONZE, GENRE_ENDPOINT, GENRE_RAW, MOVIE_RAW, SILVER
+from reeltide.reports.star import described_facts, genre_counts, movie_summaries, view
+from reeltide.schemas import BRONZE, GENRE_ENDPOINT, GENRE_RAW, MOVIE, MOVIE_DAILY_STAT, MOVIE_RAW, SILVER
 from reeltide.session import new_work_folder
 from reeltide.sources.folder import TableFolder
 from reeltide.sources.inbox import ARCHIVE, RESPONSES, export_archive
 from reeltide.warehouse import catalog
 from reeltide.warehouse.daily import run_daily
 from reeltide.warehouse.ingest import ingest, read_landed_pages
-from reeltide.warehouse.layout import GATE_REPORT, REFRESH_LOG
+from reeltide.warehouse.layout import GATE_REPORT, OUTBOX, REFRESH_LOG, Warehouse
+from reeltide.warehouse.promotion import promote_key
 from reeltide.warehouse.refresh import PARENTS, ConstraintError, merge_offer, rebuild, refresh
+from reeltide.warehouse.set_aside import set_aside_offenders, usable_history
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +37,15 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     return plain(newest_chart(warehouse.facts(), warehouse.movies()))
 
 
+def strict_daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """A daily run that stops on a broken rule, and its rerun with the offending raw rows set aside."""
+    tables = TableFolder(spark, folder)
+    warehouse = working_copy(tables, (*BRONZE, *SILVER))
+    first = _strict_attempt(warehouse, tables.responses(), attempt=1)
+    set_aside_offenders(warehouse)
+    return plain(first.union(_strict_attempt(warehouse, tables.responses(), attempt=2)))
+
+
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The movies listed in landed response files, with unreadable pages set aside."""
     tables = TableFolder(spark, folder)
@@ -106,6 +118,30 @@ def refresh_silver(spark: SparkSession, folder: str) -> DataFrame:
     return plain(movie_summaries(warehouse.star()))
 
 
+def refresh_new_days(spark: SparkSession, folder: str, new_days: int = 14) -> DataFrame:
+    """A second refresh after the last two weeks' raw rows arrive; returns every fact and what it did to it."""
+    tables = TableFolder(spark, folder)
+    warehouse = working_copy(tables, SILVER)
+    cutoff = tables.movie_raw().selectExpr(f"max(pulled_at) - INTERVAL {new_days} DAYS").scalar()
+    is_new = {}
+    for table in BRONZE:
+        (first_new_id,) = tables.read(table).where(F.col("pulled_at") > cutoff).selectExpr("min(id)").first()
+        is_new[table] = F.lit(False) if first_new_id is None else F.col("id") >= first_new_id
+        warehouse.import_rows(table, tables.read(table).where(~is_new[table]))
+    refresh(warehouse)
+    facts_before = checkpointed(warehouse.facts())
+
+    for table in BRONZE:
+        warehouse.import_rows(table, tables.read(table).where(is_new[table]))
+    refresh(warehouse)
+    return plain(
+        with_outcome(warehouse.facts(), facts_before, MOVIE_DAILY_STAT.key)
+        .join(warehouse.movies().select("movie_id", "title"), "movie_id", "left")
+        .join(genre_counts(warehouse.links()), "movie_id", "left")
+        .selectExpr(*MOVIE_DAILY_STAT.columns, "title", "coalesce(genre_count, 0) AS genre_count", "outcome")
+    )
+
+
 def resume_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """A refresh paused after the parent tables and restarted; returns its audit counts."""
     tables = TableFolder(spark, folder)
@@ -135,6 +171,13 @@ def rebuild_silver(spark: SparkSession, folder: str) -> DataFrame:
     return plain(described_facts(warehouse.star()))
 
 
+def backfill_movie_column(spark: SparkSession, folder: str, key: str = "backdrop_path") -> DataFrame:
+    """Promote a payload key to a movie column and fill it from the raw history; returns the movie dimension."""
+    warehouse = working_copy(TableFolder(spark, folder), [MOVIE_RAW, MOVIE])
+    promote_key(warehouse, key)
+    return view("dim_movie", movie=warehouse.movies())
+
+
 def register_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Declare the six tables and five views in the catalog; returns the size of each."""
     warehouse = working_copy(TableFolder(spark, folder), (*BRONZE, *SILVER))
@@ -164,3 +207,23 @@ def _merged(tables: TableFolder, offer: Offer) -> DataFrame:
     warehouse = working_copy(tables, [offer.table])
     merge_offer(warehouse, offer)
     return plain(with_outcome(warehouse.read(offer.table), tables.read(offer.table), offer.table.key))
+
+
+def _strict_attempt(warehouse: Warehouse, landed: DataFrame, attempt: int) -> DataFrame:
+    """Try a strict daily run, and describe in one row what storage holds afterwards."""
+    try:
+        run_daily(warehouse, landed, strict=True)
+    except ConstraintError as error:
+        logger.warning("Attempt %d of the daily run failed: %s", attempt, error)
+    gate, outbox = warehouse.read(GATE_REPORT), warehouse.read(OUTBOX)
+    key_counts = [warehouse.read(table).agg(F.count_distinct(*table.key)) for table in SILVER]
+    figures = {
+        "raw_rows": usable_history(warehouse).movie_raw.selectExpr("count(*)"),
+        "violations": gate.selectExpr("sum(violations)"),
+        "published": gate.selectExpr("every(published)"),
+        **dict(zip(("genres", "movies", "links", "facts"), key_counts)),
+        "digest_date": outbox.selectExpr("max(snapshot_date)"),
+        "leader_id": outbox.selectExpr("max_by(leader_id, snapshot_date)"),
+    }
+    numbered = warehouse.spark.sql(f"SELECT {attempt} AS attempt")
+    return checkpointed(numbered.withColumns({name: figure.scalar() for name, figure in figures.items()}))

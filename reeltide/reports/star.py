@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.dates import is_weekend, iso_weekday
 from reeltide.operators.reuse import broadcast_if_small
-from reeltide.schemas import GENRE, MOVIE, MOVIE_DAILY_STAT
+from reeltide.schemas import GENRE, MOVIE_DAILY_STAT
 from reeltide.sources.folder import Star
 
 PER_MOVIE = "PARTITION BY movie_id ORDER BY snapshot_date"
 
 # The reporting views. A placeholder stands for a stored table, given as a name or a DataFrame.
 VIEWS = {
-    "dim_movie": f"SELECT {', '.join(MOVIE.columns)} FROM {{movie}}",
+    "dim_movie": "SELECT * FROM {movie}",
     "dim_genre": f"SELECT {', '.join(GENRE.columns)} FROM {{genre}}",
     "dim_date": f"""
         SELECT date, {iso_weekday("date")} AS day_of_week, month(date) AS month, year(date) AS year,
@@ -96,9 +96,13 @@ def observed_dates(facts: DataFrame, *figures: str) -> DataFrame:
     return broadcast_if_small(numbered.select("day.*", "dates_after"))
 
 
+def genre_counts(links: DataFrame) -> DataFrame:
+    """The number of different genres of every linked movie."""
+    return links.groupBy("movie_id").agg(F.expr("bigint(size(collect_set(genre_id))) AS genre_count"))
+
+
 def movie_summaries(star: Star) -> DataFrame:
     """Every stored movie with the number of its links and totals of its facts."""
-    links = star.links.groupBy("movie_id").agg(F.expr("count(*) AS genre_count"))
     facts = star.facts.groupBy("movie_id").agg(
         F.expr("count(*) AS days_tracked"),
         F.expr("max(snapshot_date) AS last_date"),
@@ -106,7 +110,7 @@ def movie_summaries(star: Star) -> DataFrame:
     )
     return (
         star.movies.select("movie_id", "title", "release_date")
-        .join(links, "movie_id", "left")
+        .join(genre_counts(star.links), "movie_id", "left")
         .join(facts, "movie_id", "left")
         .fillna(0, ["genre_count", "days_tracked"])
     )

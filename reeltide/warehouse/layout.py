@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from reeltide.history.offers import VERDICT_COLUMNS
-from reeltide.schemas import API_RESPONSES, GENRE_RAW, MOVIE_RAW, Table
+from reeltide.operators.merging import union_all
+from reeltide.schemas import API_RESPONSES, GENRE_RAW, MOVIE, MOVIE_RAW, Table, movie_table
 from reeltide.session import run_together
+from reeltide.sources.files import exists, read_bytes, write_bytes
 from reeltide.sources.folder import TableFolder
 from reeltide.sources.stored import StoredTable
 
@@ -67,6 +69,12 @@ REFUSED_ROW = Table(
     partition="run_no",
 )
 
+SET_ASIDE_ROW = Table(
+    "set_aside_row",
+    {"source_table": "string", "raw_id": "bigint", "reasons": "array<string>"},
+    key=("source_table", "raw_id"),
+)
+
 REFRESH_LOG = Table(
     "refresh_log",
     {
@@ -74,8 +82,9 @@ REFRESH_LOG = Table(
         "is_rebuild": "boolean",
         "last_movie_row": "bigint",
         "last_genre_list": "bigint",
+        "rows_set_aside": "bigint",
         "new_raw_rows": "bigint",
-        "first_day": "date",
+        "days": "array<date>",
         "follows_run": "bigint",
         "table_name": "string",
         "rows_before": "bigint",
@@ -84,6 +93,7 @@ REFRESH_LOG = Table(
         "rows_after": "bigint",
     },
     key=("run_no", "table_name"),
+    partition="run_no",
 )
 
 GATE_REPORT = Table(
@@ -114,26 +124,47 @@ class Warehouse(TableFolder):
 
     def table(self, table: Table) -> StoredTable:
         catalog_name = table.layer and f"{self.database(table.layer)}.{table.name}"
-        return StoredTable(self.spark, self.path(table), _STORED_AS.get(table, table), catalog_name)
+        return StoredTable(self.spark, self.path(table), _STORED_AS.get(table) or self._current(table), catalog_name)
 
     def database(self, layer: str) -> str:
         return f"{self.catalog_prefix}{layer}"
 
     def read(self, table: Table) -> DataFrame:
+        table = self._current(table)
         return self.table(table).read().selectExpr(*table.columns)
 
+    def row_counts(self, tables: Collection[Table]) -> dict[str, int]:
+        """The size of each table by its name, from a single query."""
+        names = union_all([self.read(table).selectExpr(f"'{table.name}' AS name") for table in tables])
+        return {table.name: 0 for table in tables} | dict(names.groupBy("name").count().collect())
+
+    def promoted_keys(self) -> list[str]:
+        """The payload keys that have become columns of this warehouse's movie table."""
+        file = self._promoted_keys_file
+        return read_bytes(self.spark, file).decode().split() if exists(self.spark, file) else []
+
+    def record_promoted_keys(self, keys: Sequence[str]) -> None:
+        write_bytes(self.spark, self._promoted_keys_file, "\n".join(keys).encode(), replace=True)
+
     def import_tables(self, source: TableFolder, tables: Collection[Table]) -> None:
         """Start from copies of existing tables. Nothing is copied if any of them has rows here."""
         occupied = [table.name for table in tables if not self.read(table).isEmpty()]
         if occupied:
             raise FileExistsError(f"{self.root} already holds {', '.join(occupied)}")
-        run_together(self.spark, [partial(self._import_table, source, table) for table in tables])
+        run_together(self.spark, [partial(self.import_rows, table, source.read(table)) for table in tables])
 
-    def _import_table(self, source: TableFolder, table: Table) -> None:
+    def import_rows(self, table: Table, rows: DataFrame) -> None:
+        """Append rows as they are. Raw rows keep their ids, which must exceed the stored ones, and form one load."""
         stored = self.table(table)
-        lineage = (
-            f"{0 if name == stored.table.partition else 'NULL'} AS {name}"
-            for name in stored.table.columns
-            if name not in table.columns
-        )
-        stored.append(source.read(table).selectExpr("*", *lineage))
+        if table in _STORED_AS:
+            load_no = max(map(int, stored.partitions()), default=-1) + 1
+            unknown = [name for name in stored.table.columns if name not in (*table.columns, "load_no")]
+            rows = rows.selectExpr("*", f"{load_no} AS load_no", *(f"NULL AS {name}" for name in unknown))
+        stored.append(rows)
+
+    @property
+    def _promoted_keys_file(self) -> str:
+        return f"{self.path(MOVIE)}/_promoted_keys"
+
+    def _current(self, table: Table) -> Table:
+        return movie_table(self.promoted_keys()) if table is MOVIE else table

@@ -5,15 +5,21 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 
+import pytest
+
 from reeltide.plans.index import sql_definition
 from reeltide.plans.support import plain
-from reeltide.schemas import GENRE, MOVIE_DAILY_STAT, SILVER
+from reeltide.schemas import BRONZE, GENRE, MOVIE, MOVIE_DAILY_STAT, MOVIE_RAW, SILVER
 from reeltide.sources.folder import TableFolder
 from reeltide.warehouse import catalog
 from reeltide.warehouse.daily import run_daily
-from reeltide.warehouse.layout import OUTBOX, STAGE_COUNT
+from reeltide.warehouse.ingest import ingest
+from reeltide.warehouse.layout import OUTBOX, SET_ASIDE_ROW, STAGE_COUNT
+from reeltide.warehouse.promotion import promote_key
 from reeltide.warehouse.publish import publish
-from tests.builders import at, day, fact, failed_page, genre_response, movie, page
+from reeltide.warehouse.refresh import ConstraintError, refresh
+from reeltide.warehouse.set_aside import set_aside_offenders
+from tests.builders import at, day, fact, failed_page, genre_list, genre_response, movie, page, raw
 from tests.compare import assert_matches_sql, bag
 from tests.faults import stopped_at
 
@@ -43,6 +49,66 @@ def test_a_daily_run_can_stop_and_restart_without_adding_anything_twice(tables,
     assert "• Lead (+1 spots)" in json.loads(message.payload)["caption"]
 
 
+def test_the_ingest_count_leaves_out_raw_rows_that_were_already_waiting(tables, warehouse):
+    warehouse.import_tables(tables(movie_raw=[raw(50, 1, at(1)), raw(70, 2, at(1))]), BRONZE)
+    ingest(warehouse, tables(api_responses=[page(1, 1, at(2), 1)]).responses())
+    responses = tables(api_responses=[page(2, 1, at(3), 1, 2), genre_response(2, at(3))]).responses()
+    with stopped_at(MOVIE_RAW, after_writing=True):
+        run_daily(warehouse, responses)
+    assert [run_daily(warehouse, responses)["ingest"] for _ in range(2)] == [3, 0]
+    assert bag(warehouse.read(STAGE_COUNT).where("stage = 'ingest'")) == [(1, "ingest", 3)]
+
+
+def test_a_strict_daily_run_publishes_nothing_until_the_offenders_are_set_aside(tables, warehouse):
+    source = tables(
+        movie_raw=[raw(1, 1, at(1), title="Older", genre_ids=[1])],
+        genre_raw=[genre_list(1, at(1), (1, "Heist"))],
+        api_responses=[
+            page(1, 1, at(2), {"id": 1, "vote_count": 7.6}, 2, {"id": 3, "title": "C", "genre_ids": [2]}),
+            genre_response(1, at(2), (2, "Saga"), (2, "Epic")),
+        ],
+    )
+    warehouse.import_tables(source, BRONZE)
+    with pytest.raises(ConstraintError):
+        run_daily(warehouse, source.responses(), strict=True)
+    assert set(warehouse.row_counts([*SILVER, OUTBOX]).values()) == {0}
+
+    set_aside_offenders(warehouse)
+    assert run_daily(warehouse, source.responses(), strict=True) == {"ingest": 4, "refresh": 6, "digest": 1}
+    assert bag(warehouse.read(SET_ASIDE_ROW)) == [
+        ("genre_raw", 2, ["repeated_genre"]),
+        ("movie_raw", 2, ["misfit_measure", "missing_title"]),
+        ("movie_raw", 4, ["unknown_genre"]),
+    ]
+    assert bag(warehouse.movies()) == [movie(1, "Older"), movie(2)]
+    assert warehouse.row_counts(BRONZE) == {"movie_raw": 4, "genre_raw": 2}
+
+
+def test_a_promoted_key_is_filled_shown_and_kept_up_to_date(spark, tables, warehouse):
+    warehouse = replace(warehouse, catalog_prefix="promoted_")
+    rows = [raw(1, 1, at(1), tagline="Go"), raw(2, 2, at(1), tagline="Old"), raw(3, 2, at(2), tagline=5)]
+    warehouse.import_tables(tables(movie_raw=rows, movie=[movie(n, "Stored") for n in (1, 2, 3)]), [MOVIE_RAW, MOVIE])
+    catalog.register(warehouse)
+    dimension = "SELECT movie_id, title, tagline FROM promoted_gold.dim_movie"
+    for _ in range(2):
+        promote_key(warehouse, "tagline")
+        assert bag(spark.sql(dimension)) == [(1, "Stored", "Go"), (2, "Stored", None), (3, "Stored", None)]
+
+    warehouse.import_rows(MOVIE_RAW, tables(movie_raw=[raw(4, 3, at(3), tagline="")]).movie_raw())
+    refresh(warehouse)
+    assert bag(spark.sql(dimension)) == [(1, "Movie 1", "Go"), (2, "Movie 2", None), (3, "Movie 3", "")]
+    for key in ("Title", "raw_id", "a b"):
+        with pytest.raises(ValueError, match="column"):
+            promote_key(warehouse, key)
+
+
+def test_a_second_warehouse_cannot_be_registered_under_the_names_of_the_first(warehouse):
+    first = replace(warehouse, catalog_prefix="twice_")
+    catalog.register(first)
+    with pytest.raises(FileExistsError, match="another folder"):
+        catalog.register(replace(first, root=f"{first.root}-other"))
+
+
 def test_registered_views_follow_later_writes(spark, tables, warehouse):
     warehouse = replace(warehouse, root=f"{warehouse.root} with 'odd' name", catalog_prefix="test_")
     catalog.register(warehouse)

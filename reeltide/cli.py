@@ -6,40 +6,47 @@ import argparse
 import json
 import sys
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from reeltide.plans.index import PLANS
-from reeltide.reports.digest import Channel
+from reeltide.reports.digest import Channel, Layout
 from reeltide.schemas import BRONZE, SILVER
 from reeltide.session import build_session
 from reeltide.sources.files import exists
 from reeltide.sources.folder import TableFolder
-from reeltide.sources.inbox import RESPONSES, export_archive
+from reeltide.sources.inbox import export_archive
+from reeltide.sources.stored import DamagedTableError
 from reeltide.streaming.charts import BiggestMoversStream, GenreTrendStream, TopTrendingStream
 from reeltide.streaming.job import StreamJob
-from reeltide.streaming.loads import DailyStream, IngestStream, RefreshStream
+from reeltide.streaming.loads import DailyStream, IngestStream
 from reeltide.streaming.monitors import EntrantStream, LoadMonitorStream, StayStream
+from reeltide.streaming.refresh import RefreshStream
 from reeltide.warehouse import catalog
-from reeltide.warehouse.daily import run_daily
-from reeltide.warehouse.ingest import ingest
+from reeltide.warehouse.daily import run_stages
 from reeltide.warehouse.layout import Warehouse
 from reeltide.warehouse.outbox import fill_outbox, queue_newest
+from reeltide.warehouse.promotion import promote_key
 from reeltide.warehouse.publish import publish
 from reeltide.warehouse.refresh import ConstraintError, rebuild, refresh
-
-STREAMS: dict[str, Callable[[Warehouse, Channel], StreamJob]] = {
-    DailyStream.name: DailyStream,
-    IngestStream.name: lambda warehouse, _: IngestStream(warehouse),
-    RefreshStream.name: lambda warehouse, _: RefreshStream(warehouse, warehouse.genre_raw()),
-    TopTrendingStream.name: lambda warehouse, _: TopTrendingStream(warehouse),
-    BiggestMoversStream.name: lambda warehouse, _: BiggestMoversStream(warehouse),
-    GenreTrendStream.name: lambda warehouse, _: GenreTrendStream(warehouse, warehouse.genres()),
-    EntrantStream.name: lambda warehouse, _: EntrantStream(warehouse, warehouse.facts()),
-    StayStream.name: lambda warehouse, _: StayStream(warehouse),
-    LoadMonitorStream.name: lambda warehouse, _: LoadMonitorStream(warehouse),
+from reeltide.warehouse.set_aside import set_aside_offenders, usable_history
+
+STREAMS: dict[str, type[StreamJob]] = {
+    job.name: job
+    for job in (
+        DailyStream,
+        IngestStream,
+        RefreshStream,
+        TopTrendingStream,
+        BiggestMoversStream,
+        GenreTrendStream,
+        EntrantStream,
+        StayStream,
+        LoadMonitorStream,
+    )
 }
 
 _ARGUMENTS: dict[str, dict] = {
@@ -51,14 +58,18 @@ _ARGUMENTS: dict[str, dict] = {
     "statement": {"help": "Spark SQL over the bronze, silver and gold databases"},
     "plan": {"choices": PLANS, "metavar": "plan", "help": "a name from `reeltide list`"},
     "job": {"choices": STREAMS},
+    "key": {"help": "a top-level key of the movie payloads"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing the first ones"},
     "--strict": {"action": "store_true", "help": "write nothing and fail if any row would be refused"},
     "--all-dates": {"action": "store_true", "help": "one message for every date, not only the newest"},
     "--every": {"metavar": "INTERVAL", "help": "keep running and look for files this often, such as '5 minutes'"},
     "--chat-id": {"default": Channel.chat_id, "help": "whom digest messages are addressed to"},
     "--image-base-url": {"default": Channel.image_base_url, "help": "what goes before a poster path"},
+    "--leaders": {"type": int, "default": Layout.leaders, "help": "how many trending movies a digest names"},
+    "--movers": {"type": int, "default": Layout.movers, "help": "how many movers a digest names"},
+    "--escaped": {"action": "store_true", "help": "make every caption valid HTML, and sign falls correctly"},
 }
-_CHANNEL = ("--chat-id", "--image-base-url")
+_CHANNEL = ("--chat-id", "--image-base-url", "--leaders", "--movers", "--escaped")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -66,7 +77,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.action(args)
-    except (ConstraintError, FileExistsError, FileNotFoundError) as error:
+    except (ConstraintError, DamagedTableError, FileExistsError, FileNotFoundError) as error:
         print(f"reeltide: {error}", file=sys.stderr)
         return 1
     return 0
@@ -75,10 +86,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     commands = {
         "import": (_import, "warehouse", "source"),
-        "daily": (_daily, "warehouse", "landing", *_CHANNEL),
+        "daily": (_daily, "warehouse", "landing", "--strict", *_CHANNEL),
         "ingest": (_ingest, "warehouse", "landing"),
         "refresh": (_refresh, "warehouse", "--strict"),
         "rebuild": (_rebuild, "warehouse"),
+        "set-aside": (_set_aside, "warehouse"),
+        "promote": (_promote, "warehouse", "key"),
         "digest": (_digest, "warehouse", "--all-dates", *_CHANNEL),
         "publish": (_publish, "warehouse", "destination"),
         "archive": (_archive, "warehouse", "destination"),
@@ -106,13 +119,13 @@ def _import(args: Namespace) -> None:
 def _daily(args: Namespace) -> None:
     """Ingest, refresh and digest in turn."""
     warehouse = _warehouse(args, may_be_new=True)
-    _report(run_daily(warehouse, RESPONSES.read(warehouse.spark, args.landing), _channel(args)))
+    load = partial(IngestStream(warehouse).catch_up, args.landing)
+    _report(run_stages(warehouse, load, _channel(args), strict=args.strict))
 
 
 def _ingest(args: Namespace) -> None:
-    """Append new landed pulls to the raw tables."""
-    warehouse = _warehouse(args, may_be_new=True)
-    ingest(warehouse, RESPONSES.read(warehouse.spark, args.landing))
+    """Append the pulls of newly landed files to the raw tables."""
+    IngestStream(_warehouse(args, may_be_new=True)).catch_up(args.landing)
 
 
 def _refresh(args: Namespace) -> None:
@@ -125,6 +138,18 @@ def _rebuild(args: Namespace) -> None:
     _report(asdict(rebuild(_warehouse(args))))
 
 
+def _set_aside(args: Namespace) -> None:
+    """Have refreshes ignore every raw row that breaks a rule, so that a strict one passes."""
+    warehouse = _warehouse(args)
+    set_aside_offenders(warehouse)
+    _report({"rows_set_aside": usable_history(warehouse).rows_set_aside})
+
+
+def _promote(args: Namespace) -> None:
+    """Add a payload key to the movie table as a column, and fill it from the raw history."""
+    promote_key(_warehouse(args), args.key)
+
+
 def _digest(args: Namespace) -> None:
     """Put the newest date's message into the outbox."""
     warehouse = _warehouse(args)
@@ -144,7 +169,8 @@ def _archive(args: Namespace) -> None:
 
 def _stream(args: Namespace) -> None:
     """Run a streaming job over the files it has not taken yet."""
-    job = STREAMS[args.job](_warehouse(args, may_be_new=True), _channel(args))
+    warehouse = _warehouse(args, may_be_new=True)
+    job = DailyStream(warehouse, _channel(args)) if args.job == DailyStream.name else STREAMS[args.job](warehouse)
     if args.every:
         job.start(args.inbox, processingTime=args.every).awaitTermination()
     else:
@@ -178,7 +204,7 @@ def _warehouse(args: Namespace, *, may_be_new: bool = False) -> Warehouse:
 
 
 def _channel(args: Namespace) -> Channel:
-    return Channel(args.chat_id, args.image_base_url)
+    return Channel(args.chat_id, args.image_base_url, Layout(args.leaders, args.movers, args.escaped))
 
 
 def _report(counts: dict) -> None:

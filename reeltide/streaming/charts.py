@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from reeltide.history.payloads import PAYLOAD_FIELDS
 from reeltide.history.readings import MOVIE_DAY, daily_readings, keep_newest
+from reeltide.operators.spans import join_spans
 from reeltide.reports.charts import daily_leaders, daily_movers, with_daily_rank, with_rank_change
 from reeltide.reports.genres import daily_figures
-from reeltide.reports.star import last_facts
-from reeltide.schemas import SCORE, Table
+from reeltide.reports.star import of_known_movies
+from reeltide.schemas import MOVIE_BUCKETS, SCORE, Table
 from reeltide.sources.files import staging
 from reeltide.streaming.job import StreamJob
-from reeltide.warehouse.layout import Warehouse
 
 _READING = Table(
     "reading",
@@ -80,22 +80,36 @@ class TopTrendingStream(ChartStream):
 
 
 class BiggestMoversStream(ChartStream):
-    """Each day's three biggest climbers. Ranks are stored, so only touched days are ranked again."""
+    """Each day's three biggest climbers. Ranks are stored, so only touched days are ranked again.
+
+    Each movie's unbroken spells on the list are stored too. They tell on which earlier days the
+    previous ranks lie, so that no other day is read.
+    """
 
     name = "biggest_movers"
     readings = _READING.extended({"daily_rank": "bigint"}, name="biggest_movers_reading")
     chart = _PLACE.extended({"daily_rank": "bigint", "rank_change": "bigint"}, name="biggest_movers")
+    spells = Table(
+        "biggest_movers_spell",
+        {"movie_id": "bigint", "first_day": "date", "last_day": "date"},
+        key=("movie_id", "first_day"),
+        buckets=MOVIE_BUCKETS,
+    )
 
     def merge_readings(self, stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
         stored = stored.drop("daily_rank")
         return with_daily_rank(keep_newest(stored, incoming, key), like=stored.unionByName(incoming))
 
     def redo(self, days: list[str]) -> DataFrame:
-        ranks = self.warehouse.read(self.readings).select(*MOVIE_DAY, "daily_rank")
-        is_affected = f"snapshot_date >= DATE '{days[0]}'"
-        # Of the earlier days, only each movie's last rank matters.
-        last_before = last_facts(ranks.where(f"NOT {is_affected}"))
-        return daily_movers(with_rank_change(ranks.where(is_affected).unionByName(last_before)))
+        readings, spells = self.warehouse.table(self.readings), self.warehouse.table(self.spells)
+        spells.merge(readings.read(days), _extend_spells)
+
+        first_day = f"DATE '{days[0]}'"
+        affected = [day for day in readings.partitions() if day >= days[0]]
+        begun = of_known_movies(spells.read().where(f"first_day < {first_day}"), readings.read(affected))
+        previous = begun.groupBy("movie_id").agg(F.expr(f"least(max(last_day), {first_day} - 1) AS snapshot_date"))
+        ranks = readings.read([*readings.partitions_of(previous), *affected]).select(*MOVIE_DAY, "daily_rank")
+        return daily_movers(with_rank_change(ranks).where(f"snapshot_date >= {first_day}"))
 
 
 class GenreTrendStream(ChartStream):
@@ -109,20 +123,21 @@ class GenreTrendStream(ChartStream):
         key=("genre_name", "snapshot_date"),
     )
 
-    def __init__(self, warehouse: Warehouse, genres: DataFrame):
-        super().__init__(warehouse)
-        self.genres = genres
-
     def redo(self, days: list[str]) -> DataFrame:
         # Readings without a known genre go under a null name, so that every touched day is replaced.
         return daily_figures(
             self.warehouse.table(self.readings)
             .read(days)
             .selectExpr("*", "explode_outer(genre_ids) AS genre_id")
-            .join(self.genres, "genre_id", "left")
+            .join(self.lookups.genres(), "genre_id", "left")
             .groupBy(*MOVIE_DAY, "popularity", "genre_name")
             .agg(F.expr("int(count(*)) AS link_count"))
         )
 
     def result(self) -> DataFrame:
         return super().result().where("genre_name IS NOT NULL")
+
+
+def _extend_spells(spells: DataFrame, readings: DataFrame, key: Sequence[str]) -> DataFrame:
+    days = readings.selectExpr("movie_id", "snapshot_date AS first_day", "snapshot_date AS last_day")
+    return join_spans(spells.unionByName(days), "movie_id", "first_day", "last_day", "INTERVAL 1 DAY")

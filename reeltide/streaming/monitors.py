@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.dates import hour_start
 from reeltide.history.payloads import is_missing, misfits, parse_payloads
 from reeltide.history.readings import MOVIE_DAY, OLDEST_FIRST, dated
+from reeltide.operators.merging import absent_from
 from reeltide.operators.picking import first_per_key
-from reeltide.operators.reuse import checkpointed
-from reeltide.schemas import ATTRIBUTES, MEASURES, SCORE, Table
+from reeltide.operators.spans import join_spans
+from reeltide.reports.star import of_known_movies
+from reeltide.schemas import ATTRIBUTES, MEASURES, MOVIE_BUCKETS, SCORE, Table
 from reeltide.sources.files import staging
 from reeltide.streaming.job import StreamJob
-from reeltide.warehouse.layout import Warehouse
 
 ENTRANT = Table(
     "entrant",
@@ -29,6 +27,7 @@ ENTRANT = Table(
         "is_new": "boolean",
     },
     key=("movie_id",),
+    buckets=MOVIE_BUCKETS,
 )
 
 STAY = Table(
@@ -41,6 +40,7 @@ STAY = Table(
         "delivery_no": "bigint",
     },
     key=("movie_id", "first_seen_at"),
+    buckets=MOVIE_BUCKETS,
 )
 
 HOURLY_LOAD = Table(
@@ -60,24 +60,20 @@ LONGEST_ABSENCE = "INTERVAL 36 HOURS"
 
 
 class EntrantStream(StreamJob):
-    """Each movie's first appearance, and whether the stored `facts` had tracked it before."""
+    """Each movie's first appearance, and whether the stored facts had tracked it before."""
 
     name = "entrants"
 
-    def __init__(self, warehouse: Warehouse, facts: DataFrame):
-        super().__init__(warehouse)
-        self.facts = facts
-
-    @cached_property
-    def tracked_since(self) -> DataFrame:
-        return checkpointed(self.facts.groupBy("movie_id").agg(F.expr("min(snapshot_date) AS tracked_since")))
-
     def apply(self, delivery: DataFrame, delivery_no: int) -> None:
-        firsts = parse_payloads(first_per_key(dated(delivery), ENTRANT.key, OLDEST_FIRST), ["title", "popularity"])
-        marked = firsts.join(self.tracked_since, "movie_id", "left").selectExpr(
-            "*", "coalesce(tracked_since >= snapshot_date, true) AS is_new"
-        )
-        self.warehouse.table(ENTRANT).merge(marked, _keep_oldest)
+        register = self.warehouse.table(ENTRANT)
+        held = register.read(register.partitions_of(delivery)).selectExpr("movie_id", "(pulled_at, raw_id) AS held")
+        firsts = first_per_key(dated(delivery), ENTRANT.key, OLDEST_FIRST).join(held, "movie_id", "left")
+        with staging(self.spark) as stage:
+            earlier = firsts.where("held IS NULL OR (pulled_at, raw_id) < held")
+            changed = stage(parse_payloads(earlier, ["title", "popularity"]))
+            history = of_known_movies(self.lookups.facts(), changed).groupBy("movie_id")
+            marked = changed.join(history.agg(F.expr("min(snapshot_date) AS tracked_since")), "movie_id", "left")
+            register.upsert(marked.selectExpr("*", "coalesce(tracked_since >= snapshot_date, true) AS is_new"))
 
     def result(self) -> DataFrame:
         register = self.warehouse.read(ENTRANT)
@@ -87,25 +83,26 @@ class EntrantStream(StreamJob):
 class StayStream(StreamJob):
     """Each movie's stays on the list. A late row can extend a stay or join two.
 
-    Row counts add up, so a delivery must not be applied twice. The stays are replaced in one step
-    and carry the number of the last delivery they include.
+    Row counts add up, so a delivery must not be applied twice. A movie's stays are replaced in one
+    step and carry the number of the last delivery they include.
     """
 
     name = "stays"
 
     def apply(self, delivery: DataFrame, delivery_no: int) -> None:
         table = self.warehouse.table(STAY)
-        stays = table.read()
-        if not stays.where(f"delivery_no = {delivery_no}").isEmpty():
-            return
-        rows = dated(delivery)
-        daily_spans = rows.groupBy(MOVIE_DAY).agg(
+        daily_spans = dated(delivery).groupBy(MOVIE_DAY).agg(
             F.expr("min(pulled_at) AS first_seen_at"),
             F.expr("max(pulled_at) AS last_seen_at"),
             F.expr("count(*) AS row_count"),
         )
-        spans = stays.drop("delivery_no").unionByName(daily_spans.drop("snapshot_date"))
-        table.replace_partitions(_join_spans(spans).withColumn("delivery_no", F.lit(delivery_no)))
+        with staging(self.spark) as stage:
+            new = stage(daily_spans.drop("snapshot_date"))
+            stays = of_known_movies(table.read(table.partitions_of(new)), new)
+            applied = stays.where(f"delivery_no = {delivery_no}")
+            spans = absent_from(stays.drop("delivery_no").unionByName(new), applied, ["movie_id"])
+            joined = join_spans(spans, "movie_id", "first_seen_at", "last_seen_at", LONGEST_ABSENCE, "row_count")
+            table.upsert(stage(joined.withColumn("delivery_no", F.lit(delivery_no))), key=["movie_id"])
 
     def result(self) -> DataFrame:
         return self.warehouse.read(STAY).drop("delivery_no")
@@ -136,23 +133,3 @@ class LoadMonitorStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self.warehouse.read(HOURLY_LOAD)
-
-
-def _keep_oldest(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    return first_per_key(stored.unionByName(incoming.select(stored.columns)), key, OLDEST_FIRST)
-
-
-def _join_spans(spans: DataFrame) -> DataFrame:
-    """Merge a movie's spans of time that overlap or lie close together."""
-    in_order = "PARTITION BY movie_id ORDER BY first_seen_at"
-    seen_until = f"max(last_seen_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return (
-        spans.selectExpr("*", f"first_seen_at - {seen_until} > {LONGEST_ABSENCE} AS is_return")
-        .selectExpr("*", f"count_if(is_return) OVER ({in_order}) AS stay_no")
-        .groupBy("movie_id", "stay_no")
-        .agg(
-            F.expr("min(first_seen_at) AS first_seen_at"),
-            F.expr("max(last_seen_at) AS last_seen_at"),
-            F.expr("sum(row_count) AS row_count"),
-        )
-    )

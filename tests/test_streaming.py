@@ -6,27 +6,28 @@ from reeltide.plans import streams
 from reeltide.plans.index import sql_definition
 from reeltide.plans.support import plain
 from reeltide.reports.digest import captions
-from reeltide.schemas import MOVIE_RAW, SILVER
+from reeltide.schemas import GENRE, GENRE_RAW, MOVIE, MOVIE_GENRE, MOVIE_RAW, SILVER
 from reeltide.sources.folder import TableFolder
 from reeltide.streaming.charts import BiggestMoversStream, GenreTrendStream, TopTrendingStream
-from reeltide.streaming.loads import LIVE_MOVIE, LIVE_REFUSED_ROW, DailyStream, IngestStream, RefreshStream
+from reeltide.streaming.loads import DailyStream, IngestStream
 from reeltide.streaming.monitors import ENTRANT, HOURLY_LOAD, STAY, EntrantStream, LoadMonitorStream, StayStream
+from reeltide.streaming.refresh import MOVIE_VERSION, RefreshStream
 from reeltide.warehouse.ingest import ingest
-from reeltide.warehouse.layout import FAILED_RESPONSE, OUTBOX
+from reeltide.warehouse.layout import FAILED_RESPONSE, OUTBOX, REFUSED_ROW
 from reeltide.warehouse.refresh import refresh
 from tests.builders import at, day, fact, failed_page, genre_list, genre_response, movie, page, raw
-from tests.compare import assert_matches_sql, bag
+from tests.compare import assert_matches_sql, bag, data_files
 from tests.faults import stopped_at
 
-# For each plan: how to make its job, and the table at which a delivery is interrupted.
+# For each plan: its job, and the table at which a delivery is interrupted.
 RAW_ROW_JOBS = {
-    "incremental_refresh": (lambda target, source: RefreshStream(target, source.genre_raw()), LIVE_MOVIE),
-    "stream_top_trending": (lambda target, _: TopTrendingStream(target), TopTrendingStream.readings),
-    "stream_biggest_movers": (lambda target, _: BiggestMoversStream(target), BiggestMoversStream.readings),
-    "stream_genre_trend": (lambda target, source: GenreTrendStream(target, source.genres()), GenreTrendStream.chart),
-    "stream_new_entrants": (lambda target, source: EntrantStream(target, source.facts()), ENTRANT),
-    "stream_list_sessions": (lambda target, _: StayStream(target), STAY),
-    "stream_load_monitor": (lambda target, _: LoadMonitorStream(target), HOURLY_LOAD),
+    "incremental_refresh": (RefreshStream, MOVIE_VERSION),
+    "stream_top_trending": (TopTrendingStream, TopTrendingStream.readings),
+    "stream_biggest_movers": (BiggestMoversStream, BiggestMoversStream.readings),
+    "stream_genre_trend": (GenreTrendStream, GenreTrendStream.chart),
+    "stream_new_entrants": (EntrantStream, ENTRANT),
+    "stream_list_sessions": (StayStream, STAY),
+    "stream_load_monitor": (LoadMonitorStream, HOURLY_LOAD),
 }
 
 
@@ -82,27 +83,71 @@ def test_a_stopped_backfill_goes_on_without_counting_rows_twice(spark, odd_folde
 
 
 def test_a_refused_payload_withdraws_the_movie_until_a_newer_good_one_comes(tables, warehouse, deliver):
-    job = RefreshStream(warehouse, tables(genre_raw=[genre_list(1, at(1), (1, "A"), (2, "B"), (3, "C"))]).genre_raw())
+    job = RefreshStream(warehouse, tables(genre_raw=[genre_list(1, at(1), (1, "A"), (2, "B"), (3, "C"))]))
     deliver(job, raw(1, 1, at(1), popularity=5, genre_ids=[1]))
-    assert bag(job.star().facts) == [fact(1, 1, 5)]
+    assert bag(warehouse.facts()) == [fact(1, 1, 5)]
 
-    deliver(job, raw(3, 1, at(3), title=None, popularity=7))
+    with stopped_at(MOVIE_VERSION, after_writing=True):
+        deliver(job, raw(3, 1, at(3), title=None, popularity=7))
     deliver(job, raw(2, 1, at(2), popularity=6, genre_ids=[2]), raw(4, 1, at(1), popularity="n/a"))
-    assert [bag(rows) for rows in job.star()[1:]] == [[], [], []]
+    assert [bag(rows) for rows in warehouse.star()[1:]] == [[], [], []]
 
     newest = raw(5, 1, at(4), title="Back", genre_ids=[3, 99])
     for _ in range(2):
         deliver(job, newest)
-        star = job.star()
+        star = warehouse.star()
         assert bag(star.movies) == [movie(1, "Back")]
         assert bag(star.links) == [(1, 1), (1, 3)]
         assert bag(star.facts) == [fact(1, 2, 6), fact(1, 3, 7), fact(1, 4)]
-        refused = bag(warehouse.read(LIVE_REFUSED_ROW).select("raw_id", "reasons"))
-        assert refused == [(3, ["missing_title"]), (4, ["misfit_measure"]), (5, ["unknown_genre"])]
+        assert bag(warehouse.read(REFUSED_ROW).select("raw_id", "reasons")) == [
+            (1, ["unknown_movie"]),
+            (2, ["unknown_movie"]),
+            (3, ["missing_title"]),
+            (3, ["unknown_movie"]),
+            (4, ["misfit_measure", "unknown_movie"]),
+            (5, ["unknown_genre"]),
+        ]
+    assert "Back" in captions(warehouse.star()).first().caption
+
+
+def test_a_movie_from_before_the_stream_outlasts_a_refused_payload(tables, warehouse, deliver):
+    warehouse.import_tables(tables(movie=[movie(1)], movie_daily_stat=[fact(1, 1, 5)]), SILVER)
+    deliver(RefreshStream(warehouse), raw(1, 1, at(2), title=None, popularity=6))
+    assert (bag(warehouse.movies()), bag(warehouse.facts())) == ([movie(1)], [fact(1, 1, 5), fact(1, 2, 6)])
+
+
+@pytest.mark.parametrize(
+    ("make_job", "per_movie"),
+    [(RefreshStream, [MOVIE, MOVIE_GENRE, MOVIE_VERSION]), (EntrantStream, [ENTRANT]), (StayStream, [STAY])],
+)
+def test_a_delivery_of_one_movie_leaves_most_files_untouched(tables, warehouse, deliver, make_job, per_movie):
+    warehouse.import_tables(tables(genre_raw=[genre_list(1, at(1), (1, "A"), (2, "B"))]), [GENRE_RAW])
+    job = make_job(warehouse)
+    deliver(job, *(raw(number, number, at(2), genre_ids=[1]) for number in range(100)))
+    before = [data_files(warehouse.path(table)) for table in per_movie]
+    deliver(job, raw(100, 7, at(1)), raw(101, 7, at(3), title="Renamed", genre_ids=[2]))
+    for table, files in zip(per_movie, before):
+        assert len(files) > 10 and len(files - data_files(warehouse.path(table))) <= 1
+
+
+def test_a_stream_sees_its_lookup_as_it_is_at_each_delivery(tables, warehouse, deliver):
+    warehouse.import_tables(tables(genre=[(1, "Hiest")]), [GENRE])
+    job = GenreTrendStream(warehouse)
+    deliver(job, raw(1, 1, at(1), genre_ids=[1]))
+    warehouse.table(GENRE).upsert(tables(genre=[(1, "Heist")]).genres())
+    deliver(job, raw(2, 1, at(2), genre_ids=[1]))
+    assert bag(job.result().select("genre_name", "snapshot_date")) == [("Heist", day(2)), ("Hiest", day(1))]
+
+
+def test_the_movers_of_a_delivery_read_only_the_days_of_previous_ranks(warehouse, deliver):
+    job = BiggestMoversStream(warehouse)
+    deliver(job, raw(0, 1, at(2)), *(raw(number, 2, at(number)) for number in range(1, 6)), raw(9, 1, at(9)))
+    read = {file.split("/")[-2] for file in job.redo([str(day(9))]).inputFiles()}
+    assert read == {f"snapshot_date={day(2)}", f"snapshot_date={day(9)}"}
 
 
 def test_a_revision_can_empty_the_genre_figures(tables, warehouse, deliver):
-    job = GenreTrendStream(warehouse, tables(genre=[(1, "Heist")]).genres())
+    job = GenreTrendStream(warehouse, tables(genre=[(1, "Heist")]))
     deliver(job, raw(1, 1, at(1), popularity=5, genre_ids=[1]))
     assert bag(job.result()) == [("Heist", day(1), 5, 1)]
     deliver(job, raw(2, 1, at(1, 7), genre_ids=[]))
@@ -149,6 +194,7 @@ def test_the_daily_stream_redoes_the_digests_that_a_late_pull_affects(warehouse,
     messages = job.result().orderBy("snapshot_date").collect()
     assert [(row.snapshot_date, row.leader_id) for row in messages] == [(day(1), 1), (day(2), 2), (day(3), 1)]
     assert "• Movie 1 (+1 spots)" in messages[-1].caption
+    assert bag(job.result().select("caption")) == bag(captions(warehouse.star()).select("caption"))
 
 
 def test_the_daily_stream_ends_with_the_digest_of_a_batch_run(spark, sample_folder, warehouse):
@@ -160,3 +206,6 @@ def test_the_daily_stream_ends_with_the_digest_of_a_batch_run(spark, sample_fold
 
     streamed = streams.stream_daily_run(spark, sample_folder)
     assert bag(streamed.select("snapshot_date", "leader_id")) == bag(batch.select("snapshot_date", "leader_id"))
+    # An earlier day's message keeps the titles and links of the delivery that last wrote it.
+    streamed_last, batch_last = (rows.selectExpr("max_by(caption, snapshot_date)").first() for rows in (streamed, batch))
+    assert streamed_last == batch_last

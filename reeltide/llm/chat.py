@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltide.llm.columns import whole_text
+
 TURNS_PER_PART = 256
 
 _RESETS = ("message", "edit", "regenerate", "delete")
@@ -104,7 +106,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         "seq",
         (F.col("kind") == "delta").alias("appends"),
         "kind",
-        F.coalesce("text", F.lit("")).alias("text"),
+        whole_text().alias("text"),
         F.col("role").cast("string").alias("role"),
     )
     histories = (

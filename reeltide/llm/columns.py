@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 WHITESPACE = " \t\n\x0b\x0c\r"
 
 
-def whole_text() -> Column:
+def whole_text(column: str = "text") -> Column:
     """The text, with null as empty and any bytes that are not UTF-8 as U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def id_and_text(id_column: str = "doc_id") -> list[Column]:

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.llm.execution import Batches, look_up, map_batches
+from reeltide.llm.tables import look_up
+from reeltide.llm.tasks import Batches, map_batches
 from reeltide.sources.files import Stage
 
 EDGES_PER_TASK = 500_000

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from reeltide.llm.batches import blank_out, text_slices
 from reeltide.llm.columns import id_and_text, row_key, whole_text
-from reeltide.llm.execution import Batches, hint_if_small, map_batches, materialize
 from reeltide.llm.shingles import share_of, shingle_hashes, sorted_set, split_words
+from reeltide.llm.tables import hint_if_small, materialize
+from reeltide.llm.tasks import Batches, map_batches
 
 # Items are broadcast in blocks of this many characters, and each block takes one pass over the corpus.
 BLOCK_CHARS = 16 << 20

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from reeltide.llm.columns import row_key, whole_text
 from reeltide.llm.components import connected_components
-from reeltide.llm.execution import hint_if_small, look_up, materialize
 from reeltide.llm.shingle_sets import Similarity, compare_texts, profile_sets
 from reeltide.llm.size_aware import SizeAwareIndex
+from reeltide.llm.tables import hint_if_small, look_up, materialize
 from reeltide.operators.joining import salted_join
 from reeltide.operators.picking import first_per_key
 from reeltide.sources.files import Stage, staging

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.llm.columns import row_key, whole_text
-from reeltide.llm.execution import hint_if_small, look_up, materialize
 from reeltide.llm.language_model import UNKNOWN, LanguageModel
+from reeltide.llm.tables import hint_if_small, look_up, materialize
 from reeltide.sources.files import staging
 
 # Country-code suffixes under which one language prevails.
@@ -75,9 +75,9 @@ def identify_languages(
     Other columns are ignored, and no rows give no rows.
     """
     classes = model.classes
-    code = F.regexp_extract(F.lower(F.coalesce("declared", F.lit(""))), r"^\s*([a-z]*)", 1)
+    code = F.regexp_extract(F.lower(whole_text("declared")), r"^\s*([a-z]*)", 1)
     # A host name has at most 253 characters, which also bounds the tables that may be broadcast.
-    host = F.right(F.btrim(F.lower(F.coalesce("host", F.lit(""))), F.lit(". ")), F.lit(253))
+    host = F.right(F.btrim(F.lower(whole_text("host")), F.lit(". ")), F.lit(253))
     evidence = rows.select(
         F.struct(*ids).alias("ids"),
         F.when(code.isin("", *classes), code).otherwise(UNKNOWN).alias("declared"),
@@ -139,9 +139,8 @@ def _total(votes: DataFrame, classes: Sequence[str]) -> Column:
 def _host_prior(classes: Sequence[str], all_votes: Column) -> Column:
     """P(language | host), from the corpus down through suffix and domain. Missing levels are skipped."""
     circles = [all_votes, *(F.col(f"{level}_votes") for level in _LEVELS), F.col("vote")]
-    odds = F.array(
-        *(F.when(F.col("suffix").isin(*SUFFIXES_BY_LANGUAGE.get(each, ())), SUFFIX_ODDS).otherwise(1) for each in classes)
-    )
+    is_at_home = (F.col("suffix").isin(*SUFFIXES_BY_LANGUAGE.get(each, ())) for each in classes)
+    odds = F.array(*(F.when(condition, SUFFIX_ODDS).otherwise(1) for condition in is_at_home))
     prior = F.lit([1 / len(classes)] * len(classes))
     for depth, circle in enumerate(circles[:-1]):
         inner = F.coalesce(*circles[depth + 1 :])
@@ -155,7 +154,8 @@ def _host_prior(classes: Sequence[str], all_votes: Column) -> Column:
 def _declaration_likelihood(classes: Sequence[str], declaring_votes: Column) -> Column:
     """P(this row's declaration | language), or the same for all languages if it declares none."""
     mistaken = (1 - DECLARATION_ACCURACY) / max(len(classes) - 1, 1)
-    beliefs = F.array(*(F.when(F.col("declared") == each, DECLARATION_ACCURACY).otherwise(mistaken) for each in classes))
+    is_declared = (F.col("declared") == each for each in classes)
+    beliefs = F.array(*(F.when(condition, DECLARATION_ACCURACY).otherwise(mistaken) for condition in is_declared))
     alike = F.zip_with(
         _without(F.col("declared_votes"), F.col("vote")), beliefs, lambda votes, belief: votes + PRIOR_ROWS * belief
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reeltide.llm.batches import blank_out, text_slices, to_bytes
 from reeltide.llm.columns import lot, whole_text
-from reeltide.llm.execution import Batches, map_batches
+from reeltide.llm.tasks import Batches, map_batches
 from reeltide.operators.picking import top_k
 
 # The standard code for "undetermined". As a class, it finds every trigram equally likely.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.llm.columns import ascii_lower, row_key, stripped, whole_text
-from reeltide.llm.execution import hint_if_small, look_up, materialize
+from reeltide.llm.tables import hint_if_small, look_up, materialize
 from reeltide.sources.files import staging
 
 # 128 bits together: 64 would confuse some lines among a trillion.

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from reeltide.llm.batches import from_bytes, offsets_of, text_slices
 from reeltide.llm.columns import id_and_text
-from reeltide.llm.execution import Batches, hint_if_small, map_batches, map_groups, materialize
+from reeltide.llm.tables import hint_if_small, materialize
+from reeltide.llm.tasks import Batches, map_batches, map_groups
 from reeltide.llm.tokenizing import Vocabulary, task_encoder
 from reeltide.sources.files import staging
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltide.llm.columns import row_key, whole_text
-from reeltide.llm.execution import look_up, materialize
+from reeltide.llm.tables import look_up, materialize
 from reeltide.sources.files import Stage, staging
 
 LEARNED_KIND = "identifier"

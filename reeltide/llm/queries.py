@@ -10,6 +10,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltide.llm.columns import id_and_text, whole_text
 from reeltide.llm.decontamination import find_contamination
 from reeltide.llm.jaccard import similarity_components
 from reeltide.llm.language_id import identify_languages, page_evidence
@@ -54,7 +55,7 @@ def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents their source in place of a host.
     """
     docs = read_table(spark, folder, "documents")
-    evidence = docs.select("doc_id", "text", F.col("source").alias("host")).unionByName(
+    evidence = docs.select(*id_and_text(), whole_text("source").alias("host")).unionByName(
         page_evidence(read_table(spark, folder, "pages")), allowMissingColumns=True
     )
     return identify_languages(evidence, LanguageModel.fit(docs), ids=("doc_id", "page_id"))

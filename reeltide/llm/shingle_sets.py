@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from reeltide.llm.batches import SLICE_BYTES, offsets_of, slices_by_weight, text_slices
-from reeltide.llm.execution import Batches, map_batches
 from reeltide.llm.shingles import share_of, shingle_hashes, sorted_set, split_words
+from reeltide.llm.tasks import Batches, map_batches
 
 # Similar sets share SUBSET_SIZE shingles of their prefixes, and one more per SHINGLES_PER_EXTRA_MATCH.
 SUBSET_SIZE = 2

@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reeltide.llm.execution import hint_if_small
 from reeltide.llm.shingle_sets import PARITY_WORDS, SHINGLES_PER_EXTRA_MATCH, SUBSET_SIZE
+from reeltide.llm.tables import hint_if_small
 from reeltide.operators.joining import salted_join
 from reeltide.operators.picking import first_per_key
 from reeltide.sources.files import Stage

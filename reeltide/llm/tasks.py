@@ -1,60 +1,27 @@
-"""How the corpus operators run: durable intermediate tables, joins on hot keys, and Arrow tasks."""
+"""Running the library's own functions on Arrow batches inside Spark tasks."""
 
 from __future__ import annotations
 
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from reeltide.operators.joining import salted_join
 from reeltide.session import new_work_folder
 from reeltide.sources.files import write_bytes
 
 Batches = Iterator[pa.RecordBatch]
 
-# A table is broadcast only if it proves to hold no more fixed-width values than this: 8 MB of them.
-MAX_BROADCAST_VALUES = 1_000_000
-
 _LIBRARY = __name__.partition(".")[0]
 _supplied_contexts: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared checkpoint folder and read them back, so they outlive any executor."""
-    spark = rows.sparkSession
-    path = new_work_folder(spark)
-    rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def is_small(table: DataFrame, values_per_row: Column | None = None) -> bool:
-    """Measure whether a written table may be broadcast. Give `values_per_row` if it has arrays or texts."""
-    weight = F.lit(len(table.columns)) if values_per_row is None else values_per_row
-    return (table.agg(F.sum(weight)).first()[0] or 0) <= MAX_BROADCAST_VALUES
-
-
-def hint_if_small(table: DataFrame, values_per_row: Column | None = None) -> DataFrame:
-    """The written table, marked for broadcast if it proves small enough."""
-    return F.broadcast(table) if is_small(table, values_per_row) else table
-
-
-def look_up(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", values_per_row: Column | None = None
-) -> DataFrame:
-    """Join rows, of which any share may have the same key, to a written table with one row per key."""
-    if is_small(table, values_per_row):
-        return rows.join(F.broadcast(table), list(key), how)
-    return salted_join(rows, table, key, how)
-
-
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function that uses this library."""
     _supply_library(rows.sparkSession)

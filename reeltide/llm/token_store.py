@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 
 from reeltide.llm.batches import from_bytes, offsets_of, slices_by_weight, text_slices
 from reeltide.llm.columns import id_and_text, lot
-from reeltide.llm.execution import Batches, hint_if_small, map_batches
+from reeltide.llm.tables import hint_if_small
+from reeltide.llm.tasks import Batches, map_batches
 from reeltide.llm.tokenizing import ID_TYPE, Encoder, Vocabulary, task_encoder
 from reeltide.session import shuffle_partitions
 from reeltide.sources.files import exists, make_folder, qualified, read_bytes, staging, write_bytes

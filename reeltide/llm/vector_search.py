@@ -22,7 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.llm.execution import Batches, map_batches, materialize
+from reeltide.llm.tables import materialize
+from reeltide.llm.tasks import Batches, map_batches
 from reeltide.operators.picking import top_k
 from reeltide.session import shuffle_partitions
 

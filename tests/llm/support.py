@@ -1,4 +1,4 @@
-"""Small tables and plain reference computations for the corpus tests. All texts are made up."""
+"""Small tables and brute-force computations for the corpus tests. All texts are made up."""
 
 from __future__ import annotations
 

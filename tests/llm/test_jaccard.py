@@ -18,7 +18,8 @@ from tests.llm.support import bag, documents, edited, prose, shingles, table
 def make_texts():
     """Families of all sizes whose members drift to either side of the threshold, and some odd texts."""
     dice = random.Random(1)
-    texts = [None, "", " \n", "one", "ONE ", "one two", "É b c", "é b c", "a a a a", "a a a", prose(0, 11), prose(0, 12)]
+    texts = [None, "", " \n", "one", "ONE ", "one two", "É b c", "é b c", "a a a a", "a a a"]
+    texts += [prose(0, 11), prose(0, 12)]
     for family, words in enumerate([6, 12, 14, 25, 40, 70, 99, 130, 260, 700]):
         members = [prose(f"family {family}", words)]
         for number in range(24):
@@ -32,8 +33,11 @@ def make_texts():
 
 
 def plain_links(sets, percent):
-    pairs = combinations(enumerate(sets), 2)
-    return [(i, j) for (i, a), (j, b) in pairs if a and 100 * (both := len(a & b)) >= percent * (len(a) + len(b) - both)]
+    def is_linked(a, b):
+        shared = len(a & b)
+        return a and 100 * shared >= percent * (len(a) + len(b) - shared)
+
+    return [(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if is_linked(a, b)]
 
 
 def plain_components(count, links):

@@ -17,19 +17,20 @@ from reeltide.schemas import ATTRIBUTES
 def attribute_history(movie_raw: DataFrame) -> DataFrame:
     """Each movie's successive sets of attributes, with the period in which each held.
 
+    Changes are found on digests of the attributes, and only rows that start a version are read again.
     Unchanged pulls are dropped week by week first, so that the window over a movie's whole history
     sees only its changes and one row a week, however often it was pulled.
     """
-    pulls = parse_payloads(newest(dated(movie_raw), ["movie_id", "pulled_at"]), ATTRIBUTES)
+    digest = f"unhex(sha2(to_json(struct({', '.join(ATTRIBUTES)})), 256)) AS digest"
+    rows = all_payloads(movie_raw, ATTRIBUTES).selectExpr("movie_id", "raw_id", "pulled_at", "snapshot_date", digest)
+    pulls = newest(rows, ["movie_id", "pulled_at"])
     changes = _changes(_changes(pulls, f"movie_id, {week_start('snapshot_date')}"), "movie_id")
     in_order = "OVER (PARTITION BY movie_id ORDER BY pulled_at)"
-    return changes.selectExpr(
-        "movie_id",
-        f"row_number() {in_order} AS version_no",
-        "pulled_at AS valid_from",
-        f"lead(pulled_at) {in_order} AS valid_to",
-        *ATTRIBUTES,
+    versions = changes.selectExpr(
+        "raw_id", f"row_number() {in_order} AS version_no", f"lead(pulled_at) {in_order} AS valid_to"
     )
+    starts = parse_payloads(dated(movie_raw).join(broadcast_if_small(versions), "raw_id"), ATTRIBUTES)
+    return starts.selectExpr("movie_id", "version_no", "pulled_at AS valid_from", "valid_to", *ATTRIBUTES)
 
 
 def replay_genre_links(movie_raw: DataFrame) -> DataFrame:
@@ -79,7 +80,6 @@ def genre_trend_as_pulled(movie_raw: DataFrame, genre_raw: DataFrame) -> DataFra
 
 
 def _changes(pulls: DataFrame, partition: str) -> DataFrame:
-    attributes = f"struct({', '.join(ATTRIBUTES)})"
-    previous = f"lag({attributes}) OVER (PARTITION BY {partition} ORDER BY pulled_at)"
-    marked = pulls.selectExpr("*", f"{attributes} IS DISTINCT FROM {previous} AS is_change")
+    previous = f"lag(digest) OVER (PARTITION BY {partition} ORDER BY pulled_at)"
+    marked = pulls.selectExpr("*", f"digest IS DISTINCT FROM {previous} AS is_change")
     return marked.where("is_change").drop("is_change")

@@ -50,8 +50,8 @@ def suggest_genres(movies: DataFrame, links: DataFrame) -> DataFrame:
     model = NaiveBayes(smoothing=SMOOTHING).fit(labeller.transform(examples))
 
     # A word that training never saw says nothing, but would count for the genre with the fewest words.
-    (highest_counts,) = examples.select(Summarizer.max(F.col("features"))).first()
-    seen_only = ElementwiseProduct(scalingVec=highest_counts.toArray().clip(max=1), inputCol="all", outputCol="features")
+    is_seen = examples.select(Summarizer.max(F.col("features"))).first()[0].toArray().clip(max=1)
+    seen_only = ElementwiseProduct(scalingVec=is_seen, inputCol="all", outputCol="features")
     counted = counter.transform(to_score).withColumnRenamed("features", "all")
 
     suggested = f"{literal_array(labeller.labels, 'bigint')}[int(prediction)]"

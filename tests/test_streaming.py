@@ -207,5 +207,5 @@ def test_the_daily_stream_ends_with_the_digest_of_a_batch_run(spark, sample_fold
     streamed = streams.stream_daily_run(spark, sample_folder)
     assert bag(streamed.select("snapshot_date", "leader_id")) == bag(batch.select("snapshot_date", "leader_id"))
     # An earlier day's message keeps the titles and links of the delivery that last wrote it.
-    streamed_last, batch_last = (rows.selectExpr("max_by(caption, snapshot_date)").first() for rows in (streamed, batch))
-    assert streamed_last == batch_last
+    newest = "max_by(caption, snapshot_date)"
+    assert bag(streamed.selectExpr(newest)) == bag(batch.selectExpr(newest))

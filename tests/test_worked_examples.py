@@ -182,7 +182,8 @@ EXAMPLES = {
         "genre_id pulled_at change_kind old_name new_name",
         [
             *((1, at(1), "added", None, "Hiest"), (1, at(3), "renamed", "Hiest", "Heist")),
-            *((2, at(1), "added", None, "Saga"), (2, at(3), "dropped", "Saga", None), (2, at(4), "added", None, "Saga")),
+            *((2, at(1), "added", None, "Saga"), (2, at(3), "dropped", "Saga", None)),
+            (2, at(4), "added", None, "Saga"),
         ],
     ),
     # A list pulled later on the same day names the genre, but not on the day before.
@@ -278,7 +279,10 @@ EXAMPLES = {
         {
             "genre": GENRES,
             "movie_genre": [(1, 1), (1, 9), (2, 1)],
-            "movie_raw": [raw(1, 1, at(1), genre_ids=[1]), raw(2, 1, at(2), genre_ids=[]), raw(3, 2, at(1), genre_ids="1")],
+            "movie_raw": [
+                *(raw(1, 1, at(1), genre_ids=[1]), raw(2, 1, at(2), genre_ids=[])),
+                raw(3, 2, at(1), genre_ids="1"),
+            ],
         },
         "movie_id genre_id genre_name last_listed_at",
         [(1, 1, "Heist", at(1)), (1, 9, None, None)],

@@ -10,7 +10,9 @@ nothing. Every row takes part, also one with a null or repeated `doc_id`. No row
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -41,7 +43,8 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity(), boundary: in
     """
     with staging(docs.sparkSession) as stage:
         corpus = _Corpus.read(docs, rule, boundary, stage)
-        links = corpus.verified(corpus.index.candidate_pairs(stage)).toDF("set_a", "set_b", "jaccard")
+        candidates = corpus.index.candidate_pairs(corpus.index.open_lists(stage))
+        links = corpus.verified(candidates).toDF("set_a", "set_b", "jaccard")
         members = corpus.members.selectExpr("row.doc_id", "size AS n_shingles", "set_id")
         return SimilarPairs(materialize(members), materialize(links))
 
@@ -107,15 +110,31 @@ class _Corpus:
             pairs = salted_join(pairs, texts.toDF(side, f"text_{side}"), [side], counts=counts)
         return self.stage(compare_texts(pairs, self.rule))
 
+    def components(self) -> DataFrame:
+        """The `root` of each linked `node`. Likely pairs go first, and the full scan skips what they connect."""
+        index, stage = self.index, self.stage
+
+        def links(pairs: DataFrame) -> DataFrame:
+            return self.verified(pairs).select("a", "b")
+
+        roots = connected_components(links(index.hub_pairs(stage)), stage)
+        work_before = math.inf
+        for seed in count():
+            open_lists = index.open_lists(stage, roots)
+            # Panels are drawn for as long as each halves the work that crowded lists would make.
+            if not 0 < (work := open_lists.crowded().comparisons()) < work_before / 2:
+                break
+            work_before = work
+            drawn = index.panel_pairs(open_lists.crowded(), stage, seed)
+            roots = connected_components(roots.union(links(drawn)), stage)
+        return connected_components(roots.union(links(index.candidate_pairs(open_lists))), stage)
+
 
 def _grouped(docs: DataFrame, rule: Similarity, boundary: int | None) -> DataFrame:
     """Each `row` with its `size`, its component's `leader` row and `component_size`, and `is_leader`."""
     with staging(docs.sparkSession) as stage:
         corpus = _Corpus.read(docs, rule, boundary, stage)
-        # Likely pairs go first. The exhaustive search then skips all that they have connected.
-        stars = connected_components(corpus.verified(corpus.index.hub_pairs(stage)).select("a", "b"), stage)
-        bridges = corpus.verified(corpus.index.candidate_pairs(stage, stars)).select("a", "b")
-        roots = connected_components(stars.union(bridges), stage).toDF("set_id", "root")
+        roots = corpus.components().toDF("set_id", "root")
 
         precedence = F.struct(F.isnull("row.doc_id").alias("lacks_id"), "row", "number")
         rows = look_up(corpus.members, roots, ["set_id"], "left").withColumn("root", F.coalesce("root", "set_id"))

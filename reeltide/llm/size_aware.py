@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reeltide.llm.shingle_sets import PARITY_WORDS, SHINGLES_PER_EXTRA_MATCH, SUBSET_SIZE
 from reeltide.llm.tables import hint_if_small
 from reeltide.operators.joining import salted_join
-from reeltide.operators.picking import first_per_key
+from reeltide.operators.picking import first_per_key, top_k
 from reeltide.sources.files import Stage
 
 # Shuffling one entry costs about as much as this many comparisons inside a list.
@@ -31,6 +31,34 @@ TILE_ENTRIES = 1_000
 # In shorter lists, neither a hub nor the parity sketch saves as much as it costs.
 _HUB_LIST_LENGTH = 4
 _PARITY_LIST_LENGTH = 16
+# A list is crowded if more of its sets than this would each have to scan it.
+_CROWD = 64
+# In a crowded list, every set is first tried against a panel of this many.
+_PANEL = 16
+
+_DIFFERING_BITS = " + ".join(f"bit_count(x.parity[{at}] ^ y.parity[{at}])" for at in range(PARITY_WORDS))
+
+
+@dataclass(frozen=True)
+class OpenLists:
+    """All `entries`, and the written `lists` among them in which sets of different components could match.
+
+    A list has its `key`, its `count` of entries and of `leaders`, and the same for its `main` component.
+    """
+
+    entries: DataFrame
+    lists: DataFrame
+
+    def crowded(self) -> OpenLists:
+        return OpenLists(self.entries, self.lists.where(f"least(leaders, count - main.count) > {_CROWD}"))
+
+    def comparisons(self) -> float:
+        """About how many pairs of entries a full scan would look at."""
+        return self.lists.selectExpr("sum(double(count) * least(leaders, count - main.count))").first()[0] or 0.0
+
+    def members(self) -> DataFrame:
+        """The entries of the lists, each with its list's figures."""
+        return salted_join(self.entries, self.lists, ["key"], counts=self.lists)
 
 
 @dataclass(frozen=True)
@@ -75,12 +103,8 @@ class SizeAwareIndex:
         meetings = salted_join(entries, hubs, ["key"], counts=hubs).where("x.set_id != y.set_id")
         return first_per_key(self._pairs(meetings.where(self._may_overlap())), ["a"], "count DESC, b").select("a", "b")
 
-    def candidate_pairs(self, stage: Stage, components: DataFrame | None = None) -> DataFrame:
-        """Every pair `a`, `b` that may be similar, except those that `components` already connects.
-
-        `components` maps a `node` to its `root`. In each list, the sets of its largest component are
-        never compared with each other, and a list that lies within one component is not scanned.
-        """
+    def open_lists(self, stage: Stage, components: DataFrame | None = None) -> OpenLists:
+        """The lists that are left to scan, if `components` already connects each `node` to its `root`."""
         sets = self.sets.withColumn("root", F.col("set_id"))
         if components is not None:
             roots = hint_if_small(components.toDF("set_id", "known_root"))
@@ -99,7 +123,22 @@ class SizeAwareIndex:
             )
             .where("main.count < count AND leaders > 0")
         )
-        return self._pairs(self._scan(salted_join(entries, lists, ["key"], counts=lists))).select("a", "b")
+        return OpenLists(entries, lists)
+
+    def panel_pairs(self, open_lists: OpenLists, stage: Stage, seed: int) -> DataFrame:
+        """At most one pair per set: with the closest of a few sets that are drawn from each of its lists.
+
+        These connect, again in linear work, a dense group that has no hub similar to all its members.
+        """
+        members = stage(open_lists.members().select("key", "size", "set_id", "root", "reach", "scans", "parity"))
+        panels = top_k(members, _PANEL, f"xxhash64(set_id, {seed})", ["key"]).selectExpr("key", "struct(*) AS y")
+        meetings = salted_join(members.selectExpr("key", "struct(*) AS x"), panels, ["key"], counts=open_lists.lists)
+        closest = F.expr(f"min(struct({_DIFFERING_BITS} AS distance, y.set_id)).set_id AS b")
+        return meetings.where(self._may_link()).groupBy(F.col("x.set_id").alias("a")).agg(closest)
+
+    def candidate_pairs(self, open_lists: OpenLists) -> DataFrame:
+        """Every pair `a`, `b` of sets in different components that may be similar."""
+        return self._pairs(self._scan(open_lists.members())).select("a", "b")
 
     def _entries(self, sets: DataFrame, *carried: str) -> DataFrame:
         """One row for each `key` that a set is filed under.
@@ -156,13 +195,13 @@ class SizeAwareIndex:
             .where(leaders > 0)
             .select("key", for_main, every_tile(leaders).alias("i"), own_tile(others).alias("j"), entry.alias("y"))
         )
-        differing_bits = " + ".join(f"bit_count(x.parity[{at}] ^ y.parity[{at}])" for at in range(PARITY_WORDS))
-        return (
-            left.join(right, ["key", "for_main", "i", "j"])
-            .where("x.root != y.root AND (x.size < y.size OR x.size = y.size AND x.set_id < y.set_id)")
-            .where(self._may_overlap())
-            .where(f"coalesce({differing_bits}, 0) * {100 + self.percent} <= {100 - self.percent} * (x.size + y.size)")
-        )
+        meetings = left.join(right, ["key", "for_main", "i", "j"])
+        return meetings.where("x.size < y.size OR x.size = y.size AND x.set_id < y.set_id").where(self._may_link())
+
+    def _may_link(self) -> str:
+        """Whether `x` and `y` are in different components, and neither positions nor sketches rule them out."""
+        is_close = f"coalesce({_DIFFERING_BITS}, 0) * {100 + self.percent} <= {100 - self.percent} * (x.size + y.size)"
+        return f"x.root != y.root AND {self._may_overlap()} AND {is_close}"
 
     def _may_overlap(self) -> str:
         """Whether the entries `x` and `y` leave room for the overlap that sets of their sizes need."""

@@ -9,7 +9,7 @@ from pyspark.sql import Row
 from reeltide.llm import jaccard, size_aware
 from reeltide.llm.components import connected_components
 from reeltide.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_components
-from reeltide.llm.shingle_sets import Similarity
+from reeltide.llm.shingle_sets import Similarity, compare_texts
 from reeltide.llm.size_aware import cheapest_boundary
 from reeltide.sources.files import staging
 from tests.llm.support import bag, documents, edited, prose, shingles, table
@@ -72,14 +72,21 @@ def test_no_link_is_lost_on_either_side_of_the_boundary(spark, small_tiles, boun
     assert sorted(found) == sorted(sorted(pair) for pair in expected if len(pair) == 2)
 
 
-def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark):
-    base = prose("group", 150)
-    rows = [(number, edited(base, number % 150, mark=number)) for number in range(600)] + [(600, base)]
-    with staging(spark) as stage:
-        corpus = jaccard._Corpus.read(documents(spark, rows), Similarity(3, 90), None, stage)
-        likely = stage(corpus.index.hub_pairs(stage))
-        stars = connected_components(corpus.verified(likely).select("a", "b"), stage)
-        assert likely.count() + corpus.index.candidate_pairs(stage, stars).count() < 2 * len(rows)
+@pytest.mark.parametrize("has_original", [True, False])
+def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch, has_original):
+    verified = []
+
+    def counting(pairs, rule):
+        verified.append(pairs.count())
+        return compare_texts(pairs, rule)
+
+    monkeypatch.setattr(jaccard, "compare_texts", counting)
+    # All copies are similar to the original, but to each other only if they share one of their two edited places.
+    original, dice = prose("group", 190), random.Random(1)
+    texts = [edited(original, *dice.sample(range(5, 185, 20), 2), mark=number) for number in range(900)]
+    found = similarity_components(documents(spark, enumerate(texts + [original] * has_original)), Similarity(3, 90))
+    assert {row.component_id for row in found.collect()} == {0}
+    assert sum(verified) < 4 * len(texts)
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +37,20 @@ def stripped(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITESPACE))
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a one-row generator, which the optimizer cannot inline.
+
+    A later filter would otherwise copy its expression into every lambda that reads the column, and
+    so compute it anew for each element.
+    """
+    return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` as one expression that computes the value once, however often the body reads it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def lot(*columns: str) -> Column:
     """A number from 0 up to 1 that looks random, but is the same on every attempt of a task."""
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / (1 << 52)

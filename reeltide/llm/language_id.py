@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.llm.columns import row_key, whole_text
+from reeltide.llm.columns import let, row_key, whole_text
 from reeltide.llm.language_model import UNKNOWN, LanguageModel
 from reeltide.llm.tables import hint_if_small, look_up, materialize
 from reeltide.sources.files import staging
@@ -173,8 +173,7 @@ def _normalized(weights: Column) -> Column:
             bound, F.lit(0.0), lambda total, each: total + each, lambda total: F.transform(bound, lambda w: w / total)
         )
 
-    # Passing the array through a lambda evaluates it once, however often it is used.
-    return F.transform(F.array(weights), scaled)[0]
+    return let(weights, scaled)
 
 
 def _softmax(logs: Column) -> Column:
@@ -182,4 +181,4 @@ def _softmax(logs: Column) -> Column:
         highest = F.array_repeat(F.array_max(bound), F.size(bound))
         return F.zip_with(bound, highest, lambda each, top: F.exp(each - top))
 
-    return _normalized(F.transform(F.array(logs), relative)[0])
+    return _normalized(let(logs, relative))

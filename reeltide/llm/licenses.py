@@ -17,7 +17,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.llm.columns import ascii_lower, id_and_text
+from reeltide.llm.columns import ascii_lower, computed_once, id_and_text
 from reeltide.llm.license_templates import TEMPLATES, Template
 
 # Digits, lower-case ASCII letters and everything beyond ASCII.
@@ -58,8 +58,10 @@ def scan_licenses(
     # In the sorted votes, those for one place are adjacent.
     agreed = F.filter("votes", lambda vote, at: F.get("votes", at + vote["anchors"] - 1) == vote)
     notices = F.filter(F.transform(agreed, notice), lambda found: found["score"] >= min_score)
-    return files.withColumn("votes", F.sort_array(_votes(postings))).select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), F.sort_array(notices).alias("notices")
+    return (
+        files.withColumn("words", computed_once(F.col("words")))
+        .withColumn("votes", computed_once(F.sort_array(_votes(postings))))
+        .select("doc_id", F.size("words").cast("long").alias("n_words"), F.sort_array(notices).alias("notices"))
     )
 
 

@@ -62,5 +62,9 @@ def run_sql(sql: str, folder: str) -> Counter:
         return bag(database.execute(sql).fetchall())
 
 
+def optimized_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def runs_python(rows: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|InArrow", rows._jdf.queryExecution().executedPlan().toString()))

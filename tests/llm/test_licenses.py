@@ -7,7 +7,7 @@ import pytest
 
 from reeltide.llm.license_templates import FAMILY_PHRASES, TEMPLATES, Template
 from reeltide.llm.licenses import scan_licenses
-from tests.llm.support import ascii_lower, bag, documents, prose, runs_python
+from tests.llm.support import ascii_lower, bag, documents, optimized_plan, prose, runs_python
 
 
 def plain_scan(text):
@@ -32,6 +32,7 @@ def test_the_index_finds_every_place_that_a_plain_scan_does(spark):
     found = [(row.doc_id, row.n_words, tuple((at.start, at.label) for at in row.notices)) for row in scanned.collect()]
     assert bag(found) == bag((doc_id, *plain_scan(text)) for doc_id, text in rows)
     assert not runs_python(scanned)
+    assert optimized_plan(scanned.where("size(notices) > 0")).count("regexp_extract_all(") == 1
 
 
 def test_notices_may_vary_but_not_in_their_key_phrases(spark):

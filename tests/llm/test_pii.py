@@ -63,11 +63,11 @@ def test_very_long_runs_neither_overflow_nor_hide_later_finds(spark):
 
 
 def test_patterns_from_seeds_discover_identifiers_and_those_teach_further_patterns(spark):
-    texts = [f"Reach me: user{number}@example.org" for number in range(30)]
-    texts += [f"{cue} handle_{number}x" for cue in ("Reach me:", "my account is") for number in range(8)]
+    texts = [f"Reach me: user{number}@example.org" for number in range(40)]
+    texts += [f"{cue} handle_{number}x" for cue in ("Reach me:", "my account is") for number in range(10)]
     texts += ["my account is ZZ-99812", "Reach me: soon"]
     texts += [f"see order no. A{number}00000" for number in range(20)] + ["see order no. user1@example.org"]
-    handles = {f"handle_{number}x" for number in range(8)}
+    handles = {f"handle_{number}x" for number in range(10)}
     assert discovered(spark, texts, bootstrap=Bootstrap(iterations=1)) == handles
     assert discovered(spark, texts) == handles | {"ZZ-99812"}
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from reeltide.llm import tables
 from reeltide.llm.tables import look_up
-from tests.llm.support import bag
+from tests.llm.support import bag, optimized_plan
 
 
 def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_key_salted(spark, monkeypatch):
@@ -12,5 +12,5 @@ def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_key_salted(spark,
     rows = spark.range(12_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id % 100)"))
     names = spark.range(50).selectExpr("id AS key", "-id AS name")
     joined = look_up(rows, names, ["key"], "left")
-    assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in optimized_plan(joined)
     assert bag(joined) == bag(rows.join(names, "key", "left"))

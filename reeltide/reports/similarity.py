@@ -22,6 +22,7 @@ from reeltide.operators.merging import absent_from
 from reeltide.operators.picking import top_k
 from reeltide.operators.reuse import broadcast_if_small, checkpointed
 from reeltide.reports.star import last_facts
+from reeltide.sources.files import Stage, staging
 
 _POPULAR_FIRST = "popularity DESC NULLS LAST, similar_id"
 _BEST_FIRST = f"similarity DESC, {_POPULAR_FIRST}"
@@ -38,12 +39,13 @@ def similar_movies(links: DataFrame, facts: DataFrame, size: int = 5) -> DataFra
     contenders = checkpointed(top_k(movies, places, _POPULAR_FIRST, ["similar_genres"], "place"))
     sets = contenders.where("place = 1").selectExpr("similar_id AS set_id", "similar_genres AS genres")
 
-    neighbours = (
-        _nearest(sets, contenders.drop("place"), places)
-        .groupBy("set_id")
-        .agg(F.expr("sort_array(collect_list(struct(place, similar_id, similarity))) AS nearest"))
-        .join(sets, "set_id")
-    )
+    with staging(links.sparkSession) as stage:
+        neighbours = checkpointed(
+            _nearest(sets, contenders.drop("place"), places, stage)
+            .groupBy("set_id")
+            .agg(F.expr("sort_array(collect_list(struct(place, similar_id, similarity))) AS nearest"))
+            .join(sets, "set_id")
+        )
     others = f"slice(filter(nearest, other -> other.similar_id <> movie_id), 1, {size})"
     return (
         salted_join(movie_sets, neighbours, ["genres"])
@@ -52,8 +54,11 @@ def similar_movies(links: DataFrame, facts: DataFrame, size: int = 5) -> DataFra
     )
 
 
-def _nearest(sets: DataFrame, contenders: DataFrame, places: int) -> DataFrame:
-    """The best contenders of each set, numbered by `place`."""
+def _nearest(sets: DataFrame, contenders: DataFrame, places: int, stage: Stage) -> DataFrame:
+    """The best contenders of each set, numbered by `place`.
+
+    Steps hand on written tables. Checkpoints would also hand on size estimates, which multiply with every join.
+    """
     start = F.expr("cast(array() AS array<bigint>)")
     seekers = _grown(sets.withColumn("shared", start), "genres")
     waiting = _grown(contenders.withColumn("shared", start), "similar_genres")
@@ -62,14 +67,14 @@ def _nearest(sets: DataFrame, contenders: DataFrame, places: int) -> DataFrame:
         offered = broadcast_if_small(top_k(waiting, places, _POPULAR_FIRST, ["shared", "similar_size"], "place"))
         found = _meetings(seekers, offered)
         found = found if best is None else found.unionByName(best.drop("place"))
-        best = checkpointed(top_k(found, places, _BEST_FIRST, ["set_id"], "place"))
+        best = stage(top_k(found, places, _BEST_FIRST, ["set_id"], "place"))
 
         waiting = absent_from(waiting, offered, ["shared", "similar_id"])
-        seekers = checkpointed(_hopeful(seekers, waiting, best.where(f"place = {places}")))
+        seekers = stage(_hopeful(seekers, waiting, best.where(f"place = {places}")))
         if seekers.isEmpty():
             return best
         sought = broadcast_if_small(seekers.select("shared").distinct())
-        waiting = checkpointed(_grown(waiting, "similar_genres").join(sought, "shared", "left_semi"))
+        waiting = stage(_grown(waiting, "similar_genres").join(sought, "shared", "left_semi"))
 
 
 def _grown(rows: DataFrame, genres: str) -> DataFrame:

@@ -25,7 +25,7 @@ from reeltide.history.offers import (
 from reeltide.history.readings import keep_newest
 from reeltide.operators.merging import absent_from, upsert
 from reeltide.reports.star import of_known_movies
-from reeltide.schemas import GENRE, MEASURES, MOVIE, MOVIE_BUCKETS, MOVIE_DAILY_STAT, MOVIE_GENRE, Table
+from reeltide.schemas import MEASURES, MOVIE, MOVIE_BUCKETS, MOVIE_DAILY_STAT, MOVIE_GENRE, Table
 from reeltide.session import run_together
 from reeltide.sources.files import staging
 from reeltide.streaming.job import StreamJob

@@ -18,22 +18,32 @@ from reeltide.sources.files import write_bytes
 
 Batches = Iterator[pa.RecordBatch]
 
+# Spark's default of 64 MB is held several times over per task, outside the heap, on its way to Python.
+_BATCH_SIZE_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 _LIBRARY = __name__.partition(".")[0]
 _supplied_contexts: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function that uses this library."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """`applyInArrow` for a function that uses this library. The caller keeps the groups small."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(function, schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session has chosen their size, and supply the library."""
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, _BATCH_SIZE)
+    _supply_library(spark)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send the library's source to the executors once, so that they need not have it installed."""
     context = spark.sparkContext

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.llm.columns import ascii_lower, row_key, stripped, whole_text
+from reeltide.llm.columns import ascii_lower, let, row_key, stripped, whole_text
 from reeltide.llm.tables import hint_if_small, look_up, materialize
 from reeltide.sources.files import staging
 
@@ -36,10 +36,14 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_chars: int
     return _reassembled(docs, hint_if_small(losses, F.size("dropped") + 3))
 
 
+def _lines() -> Column:
+    return F.split(whole_text(), "\n")
+
+
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return (
         docs.select(row_key().alias("row"), "text")
-        .select("row", F.posexplode(F.split(whole_text(), "\n")).alias("position", "line"))
+        .select("row", F.posexplode(_lines()).alias("position", "line"))
         .withColumn("line", stripped(F.col("line")))
         .where(F.length("line") >= min_chars)
         .withColumn("key", ascii_lower(F.col("line")))
@@ -53,13 +57,16 @@ def _reassembled(docs: DataFrame, losses: DataFrame) -> DataFrame:
         docs.select(F.struct("*").alias("input"), row_key().alias("row"))
         .join(losses, "row", "left")
         .select("input", "input.text", F.coalesce("dropped", F.array()).alias("dropped"))
-        .withColumn("lines", F.split(whole_text(), "\n"))
     )
-    kept_positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
+
+    def remaining(lines: Column) -> Column:
+        kept_positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        return F.array_join(F.transform(kept_positions, lambda at: F.get(lines, at)), "\n")
+
     output = (
         F.col("input")
-        .withField("text", F.array_join(F.transform(kept_positions, lambda at: F.get("lines", at)), "\n"))
-        .withField("n_lines", F.size("lines").cast("long"))
+        .withField("text", let(_lines(), remaining))
+        .withField("n_lines", F.size(_lines()).cast("long"))
         .withField("n_dropped", F.size("dropped").cast("long"))
     )
     return rows.select(output.alias("output")).select("output.*")

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from reeltide.llm.line_dedup import drop_repeated_lines
-from tests.llm.support import bag, documents
+from tests.llm.support import bag, documents, optimized_plan
 
 RESULT = ("doc_id", "text", "n_lines", "n_dropped")
 
@@ -30,6 +30,8 @@ def test_a_very_long_text_is_reassembled_in_order(spark):
     lines = [f"line {number}" if number % 2 else "footer" for number in range(60_000)]
     cleaned = drop_repeated_lines(documents(spark, [(1, "\n".join(lines)), (2, "footer")]), min_documents=2)
     assert bag(cleaned.select(*RESULT)) == bag([(1, "\n".join(lines[1::2]), 60_000, 30_000), (2, "", 1, 1)])
+    # A filter must not make Spark split the text again for every line.
+    assert "lambdafunction(split(" not in optimized_plan(cleaned.where("text != ''"))
 
 
 def test_no_documents(spark):

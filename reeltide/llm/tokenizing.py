@@ -6,6 +6,8 @@ import hashlib
 import os
 from array import array
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +19,8 @@ from reeltide.llm.batches import from_bytes, to_bytes
 # In DataFrames, a run of ids is one binary value: unsigned 32-bit integers, little-endian.
 ID_TYPE = np.dtype("<u4")
 
-# A task remembers the ids of at most this many words, of at most this length.
-_CACHED_WORDS, _CACHED_WORD_CHARS = 500_000, 32
+# An encoder remembers the ids of up to about this many words, of at most this length.
+_CACHED_WORDS, _CACHED_WORD_CHARS = 400_000, 32
 
 # Has every kind of place where `_word_starts` cuts.
 _TRIAL_TEXT = "It's one of the best,  isn't it.\nYes... (Über 1,200.5 é)\n\n  end.\n x \nΟΔΟΣ. И 漢字 ok,\n"
@@ -84,19 +86,22 @@ class Encoder:
         return id_bytes.view(np.uint32), byte_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
+        if len(self._known) > _CACHED_WORDS:
+            # Frequent words turn up early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
         encoded = list(map(self._known.get, words))
         missing = [at for at, ids in enumerate(encoded) if ids is None]
         encodings = self._tokenizer.encode_batch_fast([words[at] for at in missing], add_special_tokens=False)
-        has_room = len(self._known) < _CACHED_WORDS
         for at, encoding in zip(missing, encodings):
             encoded[at] = array("I", encoding.ids).tobytes()
-            if has_room and len(words[at]) <= _CACHED_WORD_CHARS:
+            if len(words[at]) <= _CACHED_WORD_CHARS:
                 self._known[words[at]] = encoded[at]
         return encoded
 
 
+@lru_cache(maxsize=1)
 def task_encoder(vocabulary: Vocabulary) -> Encoder:
-    """An encoder for use inside a Spark task, which has one core and must not start threads for more."""
+    """The encoder that a worker's successive tasks share. A task has one core, so it starts no threads."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(vocabulary)
 

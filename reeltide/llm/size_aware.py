@@ -111,7 +111,8 @@ class SizeAwareIndex:
             sets = sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("known_root", "root"))
         # The smaller set of a similar pair has to share more of itself, so only its earliest entries lead.
         leads = F.col("reach") * (100 + self.percent) >= 2 * self.percent * F.col("size")
-        entries = self._entries(sets, "root", "parity").withColumn("leads", leads)
+        parity = F.when(F.col("length") >= _PARITY_LIST_LENGTH, F.col("parity"))
+        entries = self._entries(sets, "root", "parity").withColumns({"leads": leads, "parity": parity})
 
         per_root = entries.groupBy("key", "root").agg(F.count("*").alias("count"), F.count_if("leads").alias("leaders"))
         lists = stage(
@@ -176,8 +177,7 @@ class SizeAwareIndex:
         for_main = F.col("for_main")
         leaders = F.when(for_main, F.col("main.leaders")).otherwise(F.col("leaders") - F.col("main.leaders"))
         others = F.when(for_main, F.col("count") - F.col("main.count")).otherwise(F.col("count"))
-        parity = F.when(F.col("count") >= _PARITY_LIST_LENGTH, F.col("parity")).alias("parity")
-        entry = F.struct("size", "set_id", "root", "reach", "scans", parity)
+        entry = F.struct("size", "set_id", "root", "reach", "scans", "parity")
 
         def own_tile(count: Column) -> Column:
             return F.pmod(F.xxhash64("set_id"), F.greatest(F.ceil(count / TILE_ENTRIES), F.lit(1)))

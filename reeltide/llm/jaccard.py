@@ -120,14 +120,14 @@ class _Corpus:
         roots = connected_components(links(index.hub_pairs(stage)), stage)
         work_before = math.inf
         for seed in count():
-            open_lists = index.open_lists(stage, roots)
+            crowded = index.crowded_lists(stage, roots)
             # Panels are drawn for as long as each halves the work that crowded lists would make.
-            if not 0 < (work := open_lists.crowded().comparisons()) < work_before / 2:
+            if not 0 < (work := crowded.comparisons()) < work_before / 2:
                 break
             work_before = work
-            drawn = index.panel_pairs(open_lists.crowded(), stage, seed)
-            roots = connected_components(roots.union(links(drawn)), stage)
-        return connected_components(roots.union(links(index.candidate_pairs(open_lists))), stage)
+            roots = connected_components(roots.union(links(index.panel_pairs(crowded, stage, seed))), stage)
+        remaining = index.candidate_pairs(index.open_lists(stage, roots))
+        return connected_components(roots.union(links(remaining)), stage)
 
 
 def _grouped(docs: DataFrame, rule: Similarity, boundary: int | None) -> DataFrame:

@@ -49,9 +49,6 @@ class OpenLists:
     entries: DataFrame
     lists: DataFrame
 
-    def crowded(self) -> OpenLists:
-        return OpenLists(self.entries, self.lists.where(f"least(leaders, count - main.count) > {_CROWD}"))
-
     def comparisons(self) -> float:
         """About how many pairs of entries a full scan would look at."""
         return self.lists.selectExpr("sum(double(count) * least(leaders, count - main.count))").first()[0] or 0.0
@@ -103,7 +100,7 @@ class SizeAwareIndex:
         meetings = salted_join(entries, hubs, ["key"], counts=hubs).where("x.set_id != y.set_id")
         return first_per_key(self._pairs(meetings.where(self._may_overlap())), ["a"], "count DESC, b").select("a", "b")
 
-    def open_lists(self, stage: Stage, components: DataFrame | None = None) -> OpenLists:
+    def open_lists(self, stage: Stage, components: DataFrame | None = None, min_length: int = 2) -> OpenLists:
         """The lists that are left to scan, if `components` already connects each `node` to its `root`."""
         sets = self.sets.withColumn("root", F.col("set_id"))
         if components is not None:
@@ -113,6 +110,7 @@ class SizeAwareIndex:
         leads = F.col("reach") * (100 + self.percent) >= 2 * self.percent * F.col("size")
         parity = F.when(F.col("length") >= _PARITY_LIST_LENGTH, F.col("parity"))
         entries = self._entries(sets, "root", "parity").withColumns({"leads": leads, "parity": parity})
+        entries = entries.where(F.col("length") >= min_length)
 
         per_root = entries.groupBy("key", "root").agg(F.count("*").alias("count"), F.count_if("leads").alias("leaders"))
         lists = stage(
@@ -126,6 +124,11 @@ class SizeAwareIndex:
         )
         return OpenLists(entries, lists)
 
+    def crowded_lists(self, stage: Stage, components: DataFrame) -> OpenLists:
+        """The open lists that many sets would each have to scan. The entries of short lists are not shuffled."""
+        long = self.open_lists(stage, components, min_length=_CROWD)
+        return OpenLists(long.entries, long.lists.where(f"least(leaders, count - main.count) > {_CROWD}"))
+
     def panel_pairs(self, open_lists: OpenLists, stage: Stage, seed: int) -> DataFrame:
         """At most one pair per set: with the closest of a few sets that are drawn from each of its lists.
 

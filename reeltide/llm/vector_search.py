@@ -6,14 +6,16 @@ the approximations for bounds on every score, and then reads exact vectors from
 until no unread one can still enter the top k. With the negated score as distance, that is the
 order of rising lower bounds.
 
-Queries are cut into blocks too, and every block meets every file in some task. Neither side is
-broadcast or gathered, and only k results per query and file leave a task.
+Files are gathered into bands of bounded size, and the queries pass each band in blocks. A query's
+kth score so far rules out most of every further file, and only k results per query and band leave
+a task. Neither side is broadcast, and an index that can keep all tasks busy is shuffled only once.
 """
 
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,9 @@ from reeltide.llm.tasks import Batches, map_batches
 from reeltide.operators.picking import top_k
 from reeltide.session import shuffle_partitions
 
+# A task holds the files of at most so many lanes.
+LANES_PER_BAND = 16
+
 # Bounds are computed for so many pairs of a query and a vector at a time.
 _PAIRS_AT_ONCE = 1 << 20
 # By Cauchy-Schwarz, vectors with squared norms below this have inner products that fit 64 bits.
@@ -60,8 +65,7 @@ class ApproximationFile(NamedTuple):
             cells[:, dimension] = np.searchsorted(marks, vectors[:, dimension], "right") - 1
             high[dimension] = values[np.append(np.searchsorted(values, marks[1:]), len(values)) - 1]
         planes = np.stack([np.packbits(cells >> bit & 1, axis=0) for bit in range(bits)])
-        narrowest = np.min_scalar_type(-int(np.abs(vectors).max(initial=0)) - 1)
-        return cls(ids, planes, low, high, vectors.astype(narrowest))
+        return cls(ids, planes, low, high, _narrowed(vectors))
 
     def bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the lowest and highest score that each vector's cells allow."""
@@ -80,13 +84,16 @@ class ApproximationFile(NamedTuple):
             yield from zip(middle - slack, middle + slack)
 
     def nearest(
-        self, query_id: int, query: np.ndarray, lowest: np.ndarray, highest: np.ndarray, k: int
+        self, query_id: int, query: np.ndarray, lowest: np.ndarray, highest: np.ndarray, k: int, floor: float = -np.inf
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best k vectors with other ids, and how many exact vectors were read."""
+        """The ids and scores of the best k vectors with other ids, and how many exact vectors were read.
+
+        Vectors that cannot score as much as `floor` are left unread, and out of the result.
+        """
         own = slice(*(np.searchsorted(self.ids, query_id, side) for side in ("left", "right")))
         lowest[own], highest[own] = -np.inf, np.nan
         sure_score = np.partition(lowest, -k)[-k] if len(lowest) > k else -np.inf
-        candidates = np.flatnonzero(highest >= sure_score)
+        candidates = np.flatnonzero(highest >= max(sure_score, floor))
         # Rows are in id order, so equal bounds are read in the order in which ties are settled.
         candidates = candidates[np.argsort(-highest[candidates], kind="stable")]
 
@@ -102,6 +109,33 @@ class ApproximationFile(NamedTuple):
         return self.ids[best], scores, read
 
 
+def search_files(
+    files: Iterable[ApproximationFile], query_ids: np.ndarray, queries: np.ndarray, k: int
+) -> tuple[list[np.ndarray], list[np.ndarray], int]:
+    """The ids and the scores of each query's best k in all the files, and how many exact vectors were read."""
+    ids, scores = ([np.empty(0, np.int64)] * len(queries) for _ in range(2))
+    reads = 0
+    for file in files:
+        dimensions = file.exact.shape[1]
+        fitted = np.pad(queries.astype(np.int64), ((0, 0), (0, dimensions)))[:, :dimensions]
+        for at, bounds in enumerate(file.bounds(fitted)):
+            floor = float(scores[at][-1]) if len(scores[at]) == k else -np.inf
+            new_ids, new_scores, read = file.nearest(query_ids[at], fitted[at], *bounds, k, floor)
+            all_ids, all_scores = np.append(ids[at], new_ids), np.append(scores[at], new_scores)
+            best = np.lexsort((all_ids, -all_scores))[:k]
+            ids[at], scores[at], reads = all_ids[best], all_scores[best], reads + read
+    return ids, scores, reads
+
+
+def task_grid(lanes: int, query_lanes: int, tasks: int) -> tuple[int, int]:
+    """Into how many bands the index is cut, and into how many shares the queries. Each pair is one task.
+
+    Every share needs its own copy of the index, so there are only as many as it takes to make `tasks`.
+    """
+    bands = max(-(-lanes // LANES_PER_BAND), min(lanes, tasks // query_lanes))
+    return bands, min(query_lanes, -(-tasks // bands))
+
+
 def to_integers(embedding: Column, scale: int) -> Column:
     """Each component x as floor(scale * x). One that is null or not finite becomes null."""
 
@@ -143,43 +177,43 @@ def search(index: VectorIndex, queries: DataFrame, k: int, queries_per_block: in
         raise ValueError("k must be positive")
 
     def cut(batches: Batches) -> Batches:
-        for number, arrays in enumerate(_matrices(batches)):
-            lane = TaskContext.get().partitionId()
-            yield pa.record_batch({"query_lane": [lane], "number": [number], "block": [_to_bytes(*arrays)]})
+        for number, (ids, matrix) in enumerate(_matrices(batches)):
+            lane, block = TaskContext.get().partitionId(), _to_bytes(ids, _narrowed(matrix))
+            yield pa.record_batch({"lane": [lane], "block_id": [number * query_lanes + lane], "block": [block]})
 
     def scan(batches: Batches) -> Batches:
-        for tile in (row for batch in batches for row in batch.to_struct_array()):
-            file = ApproximationFile(*_from_bytes(tile["file"].as_py()))
-            query_ids, matrix = _from_bytes(tile["block"].as_py())
-            dimensions = file.exact.shape[1]
-            matrix = np.pad(matrix, ((0, 0), (0, dimensions)))[:, :dimensions]
-            found = [file.nearest(*query, *bounds, k) for *query, bounds in zip(query_ids, matrix, file.bounds(matrix))]
-            place = np.repeat(np.arange(len(found)), [len(ids) for ids, _, _ in found])
+        meetings = (row for batch in batches for row in batch.to_struct_array())
+        # The join hands over a block's files in a row. In any other order, more rows would reach the final ranking.
+        for block_id, of_block in groupby(meetings, lambda row: row["block_id"]):
+            first = next(of_block)
+            query_ids, matrix = _from_bytes(first["block"].as_py())
+            files = (ApproximationFile(*_from_bytes(row["file"].as_py())) for row in chain([first], of_block))
+            ids, scores, _ = search_files(files, query_ids, matrix, k)
+            place = np.repeat(np.arange(len(ids)), list(map(len, ids)))
             yield pa.record_batch(
                 {
-                    "block_id": pa.repeat(tile["block_id"], len(place)),
+                    "block_id": pa.repeat(block_id, len(place)),
                     "place": place,
                     "query_id": query_ids[place],
-                    "vec_id": np.concatenate([ids for ids, _, _ in found]),
-                    "score": np.concatenate([scores for _, scores, _ in found]),
+                    "vec_id": np.concatenate(ids),
+                    "score": np.concatenate(scores),
                 }
             )
 
     dealt, query_lanes = _dealt(queries, queries_per_block)
-    blocks = materialize(map_batches(dealt, cut, "query_lane long, number long, block binary"))
-    blocks = blocks.selectExpr("query_lane", f"number * {query_lanes} + query_lane AS block_id", "block")
-    # A tile is much work for few bytes, so the number of tasks is not left to adaptive execution.
-    tasks = min(index.lanes * query_lanes, shuffle_partitions(queries.sparkSession))
+    blocks = materialize(map_batches(dealt, cut, "lane long, block_id long, block binary"))
+    bands, shares = task_grid(index.lanes, query_lanes, shuffle_partitions(queries.sparkSession))
 
-    def to_tiles(side: DataFrame, other_lane: str, other_lanes: int) -> DataFrame:
-        copies = side.withColumn(other_lane, F.explode(F.expr(f"sequence(0L, {other_lanes - 1}L)")))
-        return copies.repartition(tasks, "lane", "query_lane").hint("merge")
+    def to_tasks(side: DataFrame, copies: int, task: str) -> DataFrame:
+        tasks = F.explode(F.expr(f"transform(sequence(0, {copies - 1}), copy -> int({task}))"))
+        # A task has much work for few bytes, so their number is not left to adaptive execution.
+        return side.withColumn("task", tasks).drop("lane").repartitionById(bands * shares, "task").hint("merge")
 
-    tiles = to_tiles(index.files, "query_lane", query_lanes).join(
-        to_tiles(blocks, "lane", index.lanes), ["lane", "query_lane"]
+    meetings = to_tasks(blocks, bands, f"copy * {shares} + lane % {shares}").join(
+        to_tasks(index.files, shares, f"lane % {bands} * {shares} + copy"), "task"
     )
-    per_file = map_batches(tiles, scan, "block_id long, place long, query_id long, vec_id long, score long")
-    ranked = top_k(per_file, k, "score DESC, vec_id", ["block_id", "place"], "rank")
+    per_band = map_batches(meetings, scan, "block_id long, place long, query_id long, vec_id long, score long")
+    ranked = top_k(per_band, k, "score DESC, vec_id", ["block_id", "place"], "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
@@ -202,6 +236,11 @@ def _matrices(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 yield rows["vec_id"].to_numpy()[fits], matrix[fits]
 
 
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """The same values in the smallest signed type that holds them."""
+    return vectors.astype(np.min_scalar_type(-int(np.abs(vectors).max(initial=0)) - 1))
+
+
 def _to_bytes(*arrays: np.ndarray) -> bytes:
     content = io.BytesIO()
     np.savez(content, *arrays)

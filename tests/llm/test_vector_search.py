@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reeltide.llm.vector_search import ApproximationFile, build_index, search, to_integers
+from reeltide.llm.vector_search import (
+    LANES_PER_BAND,
+    ApproximationFile,
+    build_index,
+    search,
+    search_files,
+    task_grid,
+    to_integers,
+)
 from tests.llm.support import bag, table
 
 VECTORS = "vec_id long, vector array<long>"
@@ -36,6 +44,38 @@ def test_few_exact_vectors_are_read():
     assert np.median(reads) <= 120
 
 
+def test_earlier_files_spare_reads_in_later_ones():
+    vectors = np.random.default_rng(1).normal(0, 8, (8_000, 32)).astype(np.int64)
+    files = [ApproximationFile.build(ids, vectors[ids], bits=6) for ids in np.split(np.arange(8_000), 16)]
+    queries = np.arange(10), vectors[:10]
+    ids, scores, reads = search_files(files, *queries, k=20)
+    rows = list(enumerate(vectors.tolist()))
+    assert [list(zip(*best)) for best in zip(ids, scores)] == [plain_top(rows, *query, 20) for query in rows[:10]]
+    assert reads < sum(search_files([file], *queries, k=20)[2] for file in files) / 2
+
+
+def test_a_later_file_wins_a_tie_with_a_smaller_id():
+    files = [ApproximationFile.build(np.array(ids), np.full((2, 1), 3), bits=1) for ids in ([8, 9], [7, 1])]
+    ids, scores, _ = search_files(files, np.array([0]), np.array([[2]]), k=2)
+    assert (ids[0].tolist(), scores[0].tolist()) == ([1, 7], [6, 6])
+
+
+def test_a_large_index_is_not_copied_and_a_small_one_fills_the_tasks():
+    assert task_grid(lanes=160_000, query_lanes=64_000, tasks=4_000) == (160_000 // LANES_PER_BAND, 1)
+    assert task_grid(lanes=1, query_lanes=64_000, tasks=4_000) == (1, 4_000)
+    assert task_grid(lanes=8_000, query_lanes=1, tasks=4_000) == (4_000, 1)
+    assert task_grid(lanes=1, query_lanes=1, tasks=4_000) == (1, 1)
+
+
+def test_bands_of_many_files_meet_every_block_once_without_a_second_shuffle(spark):
+    rows = list(enumerate(np.random.default_rng(2).integers(-2, 3, (170, 3)).tolist()))
+    vectors = table(spark, VECTORS, rows)
+    found = search(build_index(vectors, bits=2, rows_per_file=9), vectors, k=4, queries_per_block=20)
+    expected = [(query[0], rank, *hit) for query in rows for rank, hit in enumerate(plain_top(rows, *query, 4), 1)]
+    assert bag(found) == bag(expected)
+    assert "hashpartitioning(task" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_search_over_many_files_and_odd_rows_equals_brute_force(spark):
     rows = list(enumerate(np.random.default_rng(1).integers(-3, 3, (200, 4)).tolist()))
     rows += [(200, [9, 9]), (220, []), (240, [1, 1, 1, 1, 50]), (20, [5, 0, 0, 0]), rows[40]]

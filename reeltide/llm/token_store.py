@@ -40,9 +40,12 @@ from reeltide.sources.files import exists, make_folder, qualified, read_bytes, s
 
 MAGIC = b"RTIDS001"
 
+DOCUMENTS_PER_SHARD = 200_000
+
 # The dictionary is there for short documents, and learns from whole ones of up to this size.
 SHORT_TEXT_BYTES = 8192
 _READ_TOKENS = 1 << 20
+_BORDER_CHARS = 32
 
 
 @dataclass(frozen=True)
@@ -71,8 +74,9 @@ def write_token_store(
     """Encode every whole text, append the end id, and write a new store in ascending `doc_id` order.
 
     `folder` must be empty or absent, and reachable from all executors through PyArrow. There are at
-    most `shards` shards, by default one per shuffle partition. The dictionary is trained on at most
-    `sample_documents` short documents; it affects the size of the store and never its content.
+    most `shards` shards: by default one per shuffle partition, or per `DOCUMENTS_PER_SHARD` if that makes
+    more. The dictionary is trained on at most `sample_documents` short documents; it affects the size
+    of the store and never its content.
 
     A null or empty text is stored as the end id alone. Every row is stored: rows with the same id
     in the order of their texts, and null ids last. No rows give an empty, readable store. Other
@@ -83,10 +87,13 @@ def write_token_store(
         raise FileExistsError(f"{folder} is not empty")
     shard_folder = make_folder(spark, f"{folder}/shards")
     texts = docs.select(id_and_text())
+    documents = texts.count()
+    shards = shards or max(shuffle_partitions(spark), -(-documents // DOCUMENTS_PER_SHARD))
 
     encoder = Encoder(vocabulary)
     id_type = "<u2" if encoder.largest_id < 1 << 16 else "<u4"
-    dictionary = _train(_serialized(encoder, _short_texts(texts, sample_documents), id_type), dictionary_bytes, level)
+    samples = _serialized(encoder, _short_texts(texts, documents, sample_documents), id_type)
+    dictionary = _train(samples, dictionary_bytes, level)
     manifest = Manifest(id_type, vocabulary.end_id, hashlib.sha256(dictionary).hexdigest(), vocabulary.sha256)
 
     def write_shard(batches: Batches) -> Batches:
@@ -118,7 +125,9 @@ def write_token_store(
                 yield pa.record_batch(entries)
 
     by_id = F.asc_nulls_last("doc_id")
-    ordered = texts.repartitionByRange(shards or shuffle_partitions(spark), by_id).sortWithinPartitions(by_id, "text")
+    # Openings sort as their texts do, so a border can fall among many rows with one id, or with none.
+    opening = F.left("text", F.lit(_BORDER_CHARS))
+    ordered = texts.repartitionByRange(shards, by_id, opening).sortWithinPartitions(by_id, "text")
     schema = "doc_id long, start long, n_tokens long, shard string, offset long, size long"
     with staging(spark) as stage:
         _with_global_starts(stage(map_batches(ordered, write_shard, schema))).write.parquet(f"{folder}/index")
@@ -165,9 +174,9 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: Collection[int]
     return map_batches(index, read_frames, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _short_texts(texts: DataFrame, count: int) -> pa.Array:
-    """At most `count` short texts, drawn evenly from the whole table."""
-    is_drawn = lot("doc_id") < count / max(texts.count(), 1)
+def _short_texts(texts: DataFrame, total: int, count: int) -> pa.Array:
+    """At most `count` short texts, drawn evenly from the whole table of `total` rows."""
+    is_drawn = lot("doc_id") < count / max(total, 1)
     sample = texts.where(is_drawn & (F.octet_length("text") <= SHORT_TEXT_BYTES)).orderBy(lot("doc_id"), "text")
     return pa.array([row.text for row in sample.take(count)], pa.string())
 

@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from reeltide.llm import token_store
 from reeltide.llm.packing import assemble_sequences, best_fit, cut_documents, pack_pieces
 from reeltide.llm.token_store import read_token_store, write_token_store
 from reeltide.llm.tokenizing import Encoder, Vocabulary
@@ -141,6 +142,18 @@ def test_single_documents_are_read_and_stray_shards_ignored(spark, vocabulary, s
     assert {row.doc_id: as_list(row.ids) for row in read} == {number: plain(texts[number]) for number in (17, 19, 399)}
 
 
+def test_shards_grow_in_number_and_share_the_rows_of_a_hot_id(spark, vocabulary, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "DOCUMENTS_PER_SHARD", 25)
+    rows = [(max(number, 150), prose(number, 8)) for number in range(300)]
+    write_token_store(documents(spark, rows), str(tmp_path), vocabulary)
+    sizes = [size for _, size in spark.read.parquet(str(tmp_path / "index")).groupBy("shard").count().collect()]
+    assert len(sizes) == 12 and max(sizes) < 50
+
+    plain, read = plain_encoder(vocabulary), read_token_store(spark, str(tmp_path)).collect()
+    in_order = [as_list(row.ids) for row in sorted(read, key=lambda row: row.start)]
+    assert in_order == [plain(text) for _, text in sorted(rows)]
+
+
 def test_the_dictionary_shrinks_short_documents(spark, store):
     short = spark.read.parquet(str(store[0] / "index")).where("doc_id > 10")
     assert short.selectExpr("sum(size) / sum(2 * n_tokens)").first()[0] < 0.4

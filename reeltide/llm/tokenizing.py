@@ -7,20 +7,23 @@ import os
 from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from reeltide.llm.batches import from_bytes, to_bytes
+from reeltide.llm.word_cache import WordCache
 
 # In DataFrames, a run of ids is one binary value: unsigned 32-bit integers, little-endian.
 ID_TYPE = np.dtype("<u4")
 
-# An encoder remembers the ids of up to about this many words, of at most this length.
-_CACHED_WORDS, _CACHED_WORD_CHARS = 400_000, 32
+# About 70 MB in every worker.
+CACHED_WORDS = 1_300_000
+# The tokenizer's results are bulky, and fastest to read while they still lie in the processor's cache.
+_WORDS_PER_CALL = 16
 
 # Has every kind of place where `_word_starts` cuts.
 _TRIAL_TEXT = "It's one of the best,  isn't it.\nYes... (Über 1,200.5 é)\n\n  end.\n x \nΟΔΟΣ. И 漢字 ok,\n"
@@ -55,13 +58,15 @@ class Encoder:
     One that encodes a trial text differently in words than as a whole is given whole texts.
     """
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    def __init__(self, vocabulary: Vocabulary, cached_words: int = CACHED_WORDS) -> None:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # Without special tokens to add, this step would only adjust offsets.
+        self._tokenizer.post_processor = None
         self._tokenizer.encode_special_tokens = vocabulary.special_as_text
         self._end_id = vocabulary.end_id
-        self._known: dict[str, bytes] = {}
+        self._known = WordCache(cached_words)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         trial = pa.array([_TRIAL_TEXT, *(f"a {token} b\n{token}\nc" for token in added)])
         self._by_word = np.array_equal(self._encode(trial, by_word=True)[0], self._encode(trial, by_word=False)[0])
@@ -81,22 +86,26 @@ class Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = from_bytes(data, cuts, pa.string()).dictionary_encode()
-        encoded = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, byte_offsets = to_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        id_bytes, byte_offsets = to_bytes(self._ids_of(words.dictionary).take(words.indices))
         return id_bytes.view(np.uint32), byte_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
-        encoded = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(encoded) if ids is None]
-        encodings = self._tokenizer.encode_batch_fast([words[at] for at in missing], add_special_tokens=False)
-        for at, encoding in zip(missing, encodings):
-            encoded[at] = array("I", encoding.ids).tobytes()
-            if len(words[at]) <= _CACHED_WORD_CHARS:
-                self._known[words[at]] = encoded[at]
-        return encoded
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as one binary value."""
+        entries = self._known.find(words)
+        is_new = pa.array(entries == 0)
+        new_words = words.filter(is_new)
+        new_ids = self._tokenized(new_words)
+        ids = pc.replace_with_mask(self._known.ids(entries), is_new, new_ids)
+        self._known.add(new_words, new_ids)
+        return ids
+
+    def _tokenized(self, words: pa.Array) -> pa.Array:
+        texts, ids, offsets = words.to_numpy(zero_copy_only=False).tolist(), array("I"), [0]
+        for some in (texts[first : first + _WORDS_PER_CALL] for first in range(0, len(texts), _WORDS_PER_CALL)):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return from_bytes(np.array(ids, np.uint32), np.array(offsets), pa.binary())
 
 
 @lru_cache(maxsize=1)

@@ -61,6 +61,13 @@ def test_encoding_by_words_equals_encoding_whole_texts(file):
     check()
 
 
+@pytest.mark.parametrize("cached_words", [1, 150])
+def test_ids_stay_the_same_while_the_word_cache_overflows(vocabulary, cached_words):
+    encoder, plain = Encoder(vocabulary, cached_words), plain_encoder(vocabulary)
+    for text in (f"{prose(number % 7, 30)} {prose(number, 10)} {'z' * 80}" for number in range(60)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain(text)
+
+
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts():
     tokenizer = Tokenizer(models.WordLevel({"?": 0, "a b": 70_000}, unk_token="?"))
     tokenizer.pre_tokenizer = pre_tokenizers.Split("|", "removed")

@@ -148,7 +148,8 @@ class Warehouse(TableFolder):
 
     def import_tables(self, source: TableFolder, tables: Collection[Table]) -> None:
         """Start from copies of existing tables. Nothing is copied if any of them has rows here."""
-        occupied = [table.name for table in tables if not self.read(table).isEmpty()]
+        written = [table for table in tables if exists(self.spark, self.path(table))]
+        occupied = [table.name for table in written if not self.read(table).isEmpty()]
         if occupied:
             raise FileExistsError(f"{self.root} already holds {', '.join(occupied)}")
         run_together(self.spark, [partial(self.import_rows, table, source.read(table)) for table in tables])

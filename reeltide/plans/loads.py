@@ -33,8 +33,8 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, refresh and digest in turn; returns the chart behind the digest."""
     tables = TableFolder(spark, folder)
     warehouse = working_copy(tables, (*BRONZE, *SILVER))
-    run_daily(warehouse, tables.responses())
-    return plain(newest_chart(warehouse.facts(), warehouse.movies()))
+    run = run_daily(warehouse, tables.responses())
+    return plain(newest_chart(warehouse.facts(), warehouse.movies(), run.chart))
 
 
 def strict_daily_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,9 @@ from dataclasses import replace
 import pytest
 
 from reeltide.plans.index import sql_definition
+from reeltide.plans.loads import daily_run
 from reeltide.plans.support import plain
+from reeltide.reports.charts import newest_chart
 from reeltide.schemas import BRONZE, GENRE, MOVIE, MOVIE_DAILY_STAT, MOVIE_RAW, SILVER
 from reeltide.sources.folder import TableFolder
 from reeltide.warehouse import catalog
@@ -22,6 +24,7 @@ from reeltide.warehouse.set_aside import set_aside_offenders
 from tests.builders import at, day, fact, failed_page, genre_list, genre_response, movie, page, raw
 from tests.compare import assert_matches_sql, bag
 from tests.faults import stopped_at
+from tests.scans import rows_read
 
 
 def test_a_daily_run_can_stop_and_restart_without_adding_anything_twice(tables, warehouse):
@@ -59,6 +62,45 @@ def test_the_ingest_count_leaves_out_raw_rows_that_were_already_waiting(tables,
     assert bag(warehouse.read(STAGE_COUNT).where("stage = 'ingest'")) == [(1, "ingest", 3)]
 
 
+def test_a_daily_run_returns_the_chart_of_its_digest_without_ranking_again(spark, tables):
+    # Made-up rows with a repeated movie, a repeated fact, a null key, a null popularity and an orphan on a later day.
+    source = tables(
+        movie=[movie(1), movie(2), movie(2), movie(3)],
+        movie_daily_stat=[fact(1, 1, 5), fact(1, 1, 5), fact(2, 1, 4), fact(2, 2), fact(None, 2, 9), fact(9, 3, 9)],
+        api_responses=[page(1, 1, at(2), 1, 3)],
+    )
+    chart = daily_run(spark, source.root)
+    assert bag(chart) == [
+        (1, day(2), "Movie 1", 1, 3, -2),
+        (2, day(2), "Movie 2", None, 1, 2),
+        (2, day(2), "Movie 2", None, 1, 2),
+        (3, day(2), "Movie 3", 3, 2, None),
+    ]
+    assert not [file for file in chart.inputFiles() if MOVIE_DAILY_STAT.name in file]
+
+
+def test_one_pass_over_the_facts_finds_the_newest_date_and_the_size_of_each_day(spark, tables):
+    facts = [fact(1000, 2), *(fact(number, 1) for number in range(1000))]
+    source = tables(movie=[movie(1000)], movie_daily_stat=facts)
+    by_day = f"{source.root}/by_day"
+    source.facts().write.partitionBy("snapshot_date").parquet(by_day)
+    # The second pass looks for previous listings.
+    assert rows_read(spark, lambda: newest_chart(spark.read.parquet(by_day), source.movies())) < 3 * len(facts)
+
+
+def test_a_daily_run_looks_for_the_last_raw_id_once_before_it_appends(spark, tables, warehouse):
+    rows = [raw(number, number, at(1)) for number in range(1000)]
+    source = tables(movie_raw=rows, api_responses=[page(1, 1, at(2), 7)])
+    warehouse.import_tables(source, BRONZE)
+
+    def run_until_appended() -> None:
+        with stopped_at(MOVIE_RAW, after_writing=True):
+            run_daily(warehouse, source.responses())
+
+    assert rows_read(spark, run_until_appended) < 2 * len(rows)
+    assert bag(warehouse.movie_raw().where("id > 998").select("id", "movie_id")) == [(1000, 7), (999, 999)]
+
+
 def test_a_strict_daily_run_publishes_nothing_until_the_offenders_are_set_aside(tables, warehouse):
     source = tables(
         movie_raw=[raw(1, 1, at(1), title="Older", genre_ids=[1])],

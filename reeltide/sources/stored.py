Compute each part of a streamed delivery once

Symptom: incremental_refresh read 17.7M rows to fold in 0.95M raw rows.
Evidence: every rewrite ran its query a second time only to find emptied partitions (2.6M rows); one withdrawn or returning movie made the job scan all fact versions twice and offer the other delivered movies' past again; the joins for winning payloads, turned movies and newer versions ran anew at each use.
Fix: a rewrite tells emptied partitions from the files that it did not replace; winners and turned movies are staged once; outside the delivery's days only the turned movies' facts are offered; newer versions are merged in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1265 -> 1028 s, shuffle 3.01 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 7.05 -> 6.84 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 3876 -> 2786 s, shuffle 21.48 -> 20.40 GB, spill 0.00 -> 0.00 GB, read 40.89 -> 39.90 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1285 -> 1053 s, shuffle 2.69 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 6.75 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -91,9 +91,11 @@ class StoredTable:
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Like `replace_partitions`, and then empty those of the given partitions that got no row."""
-        unfilled = set(partitions) - set(self._partitions_of(rows)) if partitions else set()
+        old_files = self._files_in(partitions)
         self.replace_partitions(rows)
-        if emptied := [folder for folder in map(self._folder, unfilled) if files.exists(self.spark, folder)]:
+        # A partition that got rows keeps none of its old files, which spares computing the rows twice.
+        unfilled = {value for value, _ in old_files & self._files_in(partitions)}
+        if emptied := list(map(self._folder, unfilled)):
             nothing = self.rows_of([]).drop(self._partition_column)
             run_together(self.spark, [partial(nothing.write.parquet, folder, "overwrite") for folder in emptied])
             self._sync_catalog()
@@ -164,6 +166,12 @@ class StoredTable:
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self._partition_column}={value}"
 
+    def _files_in(self, partitions: Collection[str]) -> set[tuple[str, str]]:
+        """The partition value and name of every file in the given partitions."""
+        folders = self._folder(f"{{{','.join(partitions)}}}")
+        paths = (path.split("/") for path in files.matching_paths(self.spark, f"{folders}/*"))
+        return {(folder.rpartition("=")[2], name) for *_, folder, name in paths}
+
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return sorted(str(value) for (value,) in rows.select(self._partition_value).distinct().collect())
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reeltide.history.offers import (
     IS_ACCEPTED,
@@ -23,7 +24,7 @@ from reeltide.history.offers import (
     offer_movies,
 )
 from reeltide.history.readings import keep_newest
-from reeltide.operators.merging import absent_from, upsert
+from reeltide.operators.merging import absent_from
 from reeltide.reports.star import of_known_movies
 from reeltide.schemas import MEASURES, MOVIE, MOVIE_BUCKETS, MOVIE_DAILY_STAT, MOVIE_GENRE, Table
 from reeltide.session import run_together
@@ -70,14 +71,22 @@ class RefreshStream(StreamJob):
                 ]
             )
             versions = stage(of_known_movies(table(MOVIE_VERSION).read(buckets), movies.rows))
-            stored, withdrawn = (versions.where(kept).select("movie_id") for kept in ("is_stored", "NOT is_stored"))
-            winners = movies.with_rows(movies.rows.join(versions, "raw_id", "left_semi"))
-            turned = versions.where("is_turn").join(movies.rows, "raw_id", "left_semi")
+            winning_rows, turned = together(
+                [
+                    partial(stage, movies.rows.join(versions, "raw_id", "left_semi")),
+                    partial(stage, versions.where("is_turn").join(movies.rows, "raw_id", "left_semi")),
+                ]
+            )
+            winners, stored = movies.with_rows(winning_rows), versions.where("is_stored").select("movie_id")
+
+            facts = Offer(MOVIE_DAILY_STAT, of_known_movies(table(FACT_VERSION).read(days), versions))
             if has_turns := not turned.isEmpty():
-                earlier_facts = of_known_movies(table(FACT_VERSION).read(), turned)
+                # Outside the delivery's days, only the facts of movies that left or came back can change.
+                other_days = table(FACT_VERSION).read().where(~F.col("snapshot_date").cast("string").isin(days))
+                earlier_facts = stage(of_known_movies(other_days, turned))
+                facts = facts.with_rows(facts.rows.unionByName(earlier_facts))
                 days = sorted({*days, *table(FACT_VERSION).partitions_of(earlier_facts)})
 
-            facts = Offer(MOVIE_DAILY_STAT, of_known_movies(table(FACT_VERSION).read(days), versions))
             links = offer_links(winners).requiring(genres, self.warehouse.genres())
             links, facts = staged_offers(stage, links.requiring(winners, stored), facts.requiring(winners, stored))
 
@@ -92,7 +101,7 @@ class RefreshStream(StreamJob):
             )
             if has_turns:
                 for each in (MOVIE_GENRE, MOVIE):
-                    table(each).remove(of_known_movies(withdrawn, turned))
+                    table(each).remove(turned.where("NOT is_stored").select("movie_id"))
 
     def result(self) -> DataFrame:
         described = self.warehouse.facts().join(self.warehouse.movies(), "movie_id")
@@ -109,7 +118,7 @@ class RefreshStream(StreamJob):
             .selectExpr("*", "is_accepted OR is_inherited AS is_stored")
             .selectExpr("*", "coalesce(is_stored <> held.is_stored, false) AS is_turn")
         )
-        return upsert(held, newer, key)
+        return keep_newest(held, newer, key)
 
     def _store_links(self, links: Offer, stored_movies: DataFrame, buckets: list[str]) -> None:
         accepted = self.warehouse.table(ACCEPTED_LINK)

@@ -18,6 +18,7 @@ from reeltide.warehouse.refresh import refresh
 from tests.builders import at, day, fact, failed_page, genre_list, genre_response, movie, page, raw
 from tests.compare import assert_matches_sql, bag, data_files
 from tests.faults import stopped_at
+from tests.scans import rows_read
 
 # For each plan: its job, and the table at which a delivery is interrupted.
 RAW_ROW_JOBS = {
@@ -110,6 +111,32 @@ def test_a_refused_payload_withdraws_the_movie_until_a_newer_good_one_comes(tabl
     assert "Back" in captions(warehouse.star()).first().caption
 
 
+def test_a_withdrawal_does_not_offer_the_past_of_other_movies_again(spark, tables, warehouse):
+    job = RefreshStream(warehouse)
+    past = [raw(number, number % 20, at(1 + number // 20)) for number in range(600)]
+    job.apply(tables(movie_raw=past).movie_raw(), 0)
+    new = [raw(600, 0, at(31), title=None), *(raw(600 + number, number, at(31)) for number in range(1, 20))]
+    assert rows_read(spark, lambda: job.apply(tables(movie_raw=new).movie_raw(), 1)) < 7 * len(past)
+    assert warehouse.facts().count() == 19 * 31
+
+
+def test_a_returning_movie_brings_back_no_repeat_and_no_row_without_a_key(tables, warehouse):
+    # These rows are made up, and broken on purpose.
+    untitled, back = raw(1, 1, at(1), title=None, popularity=5), raw(5, 1, at(2))
+    job = RefreshStream(warehouse)
+    job.apply(tables(movie_raw=[untitled, untitled, raw(2, 1, None), raw(3, None, at(1))]).movie_raw(), 0)
+    job.apply(tables(movie_raw=[raw(4, None, at(2)), back, back]).movie_raw(), 1)
+    assert (bag(warehouse.movies()), bag(warehouse.facts())) == ([movie(1)], [fact(1, 1, 5), fact(1, 2)])
+
+
+def test_a_rewrite_computes_its_rows_once_and_empties_the_partitions_without_any(spark, tables, warehouse):
+    table = warehouse.table(MOVIE)
+    table.append(tables(movie=[movie(number) for number in range(100)]).movies())
+    kept = [movie(7, "Kept")] * 100
+    assert rows_read(spark, lambda: table.rewrite(tables(movie=kept).movies(), table.partitions())) < 2 * len(kept)
+    assert bag(table.read()) == kept
+
+
 def test_a_movie_from_before_the_stream_outlasts_a_refused_payload(tables, warehouse, deliver):
     warehouse.import_tables(tables(movie=[movie(1)], movie_daily_stat=[fact(1, 1, 5)]), SILVER)
     deliver(RefreshStream(warehouse), raw(1, 1, at(2), title=None, popularity=6))
